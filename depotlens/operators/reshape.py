@@ -60,3 +60,15 @@ def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     """Keep the first row per key under a total order (deterministic dedupe)."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def one_row(parts: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
+    """Combine one-row frames that each carry some of ``columns`` into a single row.
+
+    The frames are stacked and folded with one global aggregate, so no join
+    is needed; a column missing from every frame, or NULL in all, is NULL.
+    """
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in columns])

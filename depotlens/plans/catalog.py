@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.functions import is_present
+from depotlens.operators.reshape import one_row
 from depotlens.sources import Tables, as_tables
 
 RESALE_PURPOSE = 1
@@ -60,11 +61,9 @@ def catalog_coverage_insights(spark: SparkSession, source: str | Tables) -> Data
         F.min_by("class", F.struct(F.col("coverage_pct"), F.col("class"))).alias("worst_class"),
         F.coalesce(F.sum(F.when(F.col("class") == "Z", F.col("total"))), F.lit(0)).cast("bigint").alias("z_in_stock"),
     )
-    one = spark.range(1).select(F.lit(1).alias("_k"))
-    row = (
-        one.join(all_total.withColumn("_k", F.lit(1)), "_k", "left")
-        .join(stock_total.withColumn("_k", F.lit(1)), "_k", "left")
-        .join(classes.withColumn("_k", F.lit(1)), "_k", "left")
+    row = one_row(
+        [all_total, stock_total, classes],
+        ["total_all", "coverage_all_pct", "total_in_stock", "coverage_in_stock_pct", "best_class", "worst_class", "z_in_stock"],
     )
     return row.select(
         F.coalesce("total_all", F.lit(0)).cast("bigint").alias("total_all"),
