@@ -14,6 +14,8 @@ from depotlens.functions.columns import money, money_sum
 from depotlens.operators.matching import mention_join
 from depotlens.plans.facts import allocation_rows, fleet_allocations, normalized_plates, vehicle_stores
 from depotlens.rules import DEFAULT_PERIOD, DEFAULT_RULES, Period, Rules
+from depotlens.session import scratch_dir
+from depotlens.sources.datasets import write_datasets
 from depotlens.sources import Tables, as_tables
 
 LEDGER_CATEGORIES = ("maintenance", "tracker", "toll", "fuel", "outsourced_couriers")
@@ -526,3 +528,29 @@ def vehicle_monthly_cost(
         total.alias("total"),
         F.when(F.col("km") > 0, total.cast("double") / F.col("km")).alias("cost_per_km"),
     )
+
+
+EXPORT_GRAINS = {"store": "by_store", "day": "by_day", "month": "by_month", "description": "by_description", "asset": "by_asset"}
+
+
+def cost_report_export(
+    spark: SparkSession,
+    source: str | Tables,
+    out_dir: str | None = None,
+    period: Period = DEFAULT_PERIOD,
+) -> DataFrame:
+    """Write allocated-cost detail and one dataset per summary grain; return each dataset's row count.
+
+    Datasets land in ``<out_dir>/<start>_<end>/<name>`` and replace earlier
+    output of the same period. Without ``out_dir`` they go under the
+    session's checkpoint folder.
+    """
+    if out_dir is None:
+        out_dir = scratch_dir(spark, "cost_report_export")
+    t = as_tables(spark, source)
+    summary = allocated_cost_summary(spark, t, period)
+    frames = {"detail": allocated_cost_detail(spark, t, period)}
+    for grain, name in EXPORT_GRAINS.items():
+        frames[name] = summary.where(F.col("grain") == grain)
+    frames["overall"] = summary.where(F.col("grain") == "all")
+    return write_datasets(spark, frames, f"{out_dir.rstrip('/')}/{period.start}_{period.end}")
