@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the telematics feed: clean ingest with a
 quarantine, the latest position per device, and idle-engine sessions."""
 
-from depotlens.streaming.pings import idle_sessions_stream, latest_positions_stream, ping_ingest
+from depotlens.streaming.pings import idle_sessions_stream, latest_positions_stream, ping_ingest, ping_quarantine
 
-__all__ = ["idle_sessions_stream", "latest_positions_stream", "ping_ingest"]
+__all__ = ["idle_sessions_stream", "latest_positions_stream", "ping_ingest", "ping_quarantine"]
