@@ -45,15 +45,21 @@ def top_and_bottom(
 ) -> DataFrame:
     """The k largest and k smallest rows per partition, with ``ranking`` and ``position``.
 
-    Ties go to the smaller ``tie_keys``. Spark plans the rank filter as a
-    per-partition group limit, so each task keeps only k rows per group.
+    Ties go to the smaller ``tie_keys``. Both rankings are numbered in one
+    pass over ``df``; a row in both lists comes out once per list.
     """
     ties = [F.col(c).asc_nulls_first() for c in tie_keys]
     w_top = Window.partitionBy(*partition).orderBy(F.col(measure).desc(), *ties)
     w_bot = Window.partitionBy(*partition).orderBy(F.col(measure).asc(), *ties)
-    top = df.withColumn("position", F.row_number().over(w_top)).where(F.col("position") <= k)
-    bot = df.withColumn("position", F.row_number().over(w_bot)).where(F.col("position") <= k)
-    return top.withColumn("ranking", top_label).unionByName(bot.withColumn("ranking", bottom_label))
+    numbered = df.withColumn("_top", F.row_number().over(w_top)).withColumn("_bot", F.row_number().over(w_bot))
+    entries = F.array(
+        F.when(F.col("_top") <= k, F.struct(top_label.alias("ranking"), F.col("_top").alias("position"))),
+        F.when(F.col("_bot") <= k, F.struct(bottom_label.alias("ranking"), F.col("_bot").alias("position"))),
+    )
+    kept = numbered.where((F.col("_top") <= k) | (F.col("_bot") <= k))
+    return kept.withColumn("_e", F.explode(F.filter(entries, lambda e: e.isNotNull()))).select(
+        *[c for c in df.columns], F.col("_e.ranking").alias("ranking"), F.col("_e.position").alias("position")
+    )
 
 
 def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
