@@ -48,12 +48,16 @@ def _tied_lines(t: Tables, orders: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _propagate_tied(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Every row of an order that has a tied row becomes tied (rows are not merged again)."""
-    tied = rows.where(F.col("mode") == rules.mode_tied).select("order_id", "store_id").distinct().withColumn("_t", F.lit(True))
-    return rows.join(tied, ["order_id", "store_id"], "left").withColumn(
-        "mode", F.when(F.col("_t"), F.lit(rules.mode_tied)).otherwise(F.col("mode"))
-    ).drop("_t")
+def _distinct_with_tied(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Drop identical rows, then make every row of an order that has a tied row tied.
+
+    Rows are hash-partitioned once by order; the duplicate removal and the
+    per-order window both reuse that partitioning, so this costs a single
+    shuffle and no join. Rows are not merged again after relabelling.
+    """
+    by_order = rows.repartition("store_id", "order_id").distinct()
+    tied = F.max(F.col("mode") == rules.mode_tied).over(Window.partitionBy("store_id", "order_id"))
+    return by_order.withColumn("mode", F.when(tied, F.lit(rules.mode_tied)).otherwise(F.col("mode")))
 
 
 def sales_mode_lines(
@@ -62,8 +66,8 @@ def sales_mode_lines(
     """Lines of closed orders labelled by sales mode (stock, future, tied to a purchase order)."""
     t = as_tables(spark, source)
     orders = qualifying_orders(t, period, rules)
-    lines = _own_lines(t, orders, rules).unionByName(_tied_lines(t, orders, rules)).distinct()
-    return _propagate_tied(lines, rules).select(*LINE_COLUMNS)
+    lines = _own_lines(t, orders, rules).unionByName(_tied_lines(t, orders, rules))
+    return _distinct_with_tied(lines, rules).select(*LINE_COLUMNS)
 
 
 def sales_mode_orders(
@@ -73,9 +77,9 @@ def sales_mode_orders(
     t = as_tables(spark, source)
     orders = qualifying_orders(t, period, rules)
     cols = ["store_id", "order_id", "created_at", "mode"]
-    own = _own_lines(t, orders, rules).select(*cols).distinct()
-    tied = _tied_lines(t, orders, rules).select(*cols).distinct()
-    return _propagate_tied(own.unionByName(tied).distinct(), rules).select(*cols)
+    own = _own_lines(t, orders, rules).select(*cols)
+    tied = _tied_lines(t, orders, rules).select(*cols)
+    return _distinct_with_tied(own.unionByName(tied), rules).select(*cols)
 
 
 def _mode_mix(rows: DataFrame, bucket: list[Column], rules: Rules) -> DataFrame:
