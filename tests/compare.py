@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
-from collections import Counter
 from typing import Any
 
 import duckdb
@@ -20,16 +19,14 @@ def duckdb_rows(sf_dir: str, sql: str, tables: list[str]) -> tuple[list[str], li
     return cols, cur.fetchall()
 
 
-def _norm(v: Any, digits: int) -> Any:
+def _norm(v: Any) -> Any:
     if v is None:
         return None
     if isinstance(v, bool):
         return v
     if isinstance(v, (int, float, decimal.Decimal)):
         f = float(v)
-        if math.isnan(f):
-            return "nan"
-        return round(f, digits) + 0.0
+        return "nan" if math.isnan(f) else f
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
@@ -37,10 +34,28 @@ def _norm(v: Any, digits: int) -> Any:
     return v
 
 
-def diff_rows(left: list[tuple], right: list[tuple], digits: int = 6) -> tuple[Counter, Counter]:
-    a = Counter(tuple(_norm(v, digits) for v in r) for r in left)
-    b = Counter(tuple(_norm(v, digits) for v in r) for r in right)
-    return a - b, b - a
+def _sort_key(row: tuple) -> tuple:
+    return tuple((v is None, type(v).__name__ if not isinstance(v, float) else "num", v if v is not None else 0) for v in row)
+
+
+def _close(a: Any, b: Any, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+    return a == b
+
+
+def diff_rows(left: list[tuple], right: list[tuple], tol: float = 1e-9) -> tuple[list[tuple], list[tuple]]:
+    """Rows only in ``left`` and only in ``right``, numbers equal within a relative tolerance."""
+    a = sorted((tuple(_norm(v) for v in r) for r in left), key=_sort_key)
+    b = sorted((tuple(_norm(v) for v in r) for r in right), key=_sort_key)
+    only_a, only_b = [], []
+    for x, y in zip(a, b):
+        if len(x) != len(y) or not all(_close(p, q, tol) for p, q in zip(x, y)):
+            only_a.append(x)
+            only_b.append(y)
+    only_a.extend(a[len(b):])
+    only_b.extend(b[len(a):])
+    return only_a, only_b
 
 
 TABLES = [
