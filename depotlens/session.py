@@ -31,17 +31,16 @@ def build_session(master: str = "local[*]", app: str = "depotlens", **conf: str)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
 
-    On a cluster this must be a folder every executor reaches. It is read
-    from the session; only when it is unset (a local test) is a fresh
-    temporary folder made and recorded in the session.
+    On a cluster this must be a folder every executor reaches; it is read
+    from the session. Only when the session names none (a local test run) is
+    a fresh temporary folder made and set as the context's checkpoint folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = tempfile.mkdtemp(prefix="depotlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="depotlens-ckpt-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path
 
 

@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +18,6 @@ def spark() -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
         },
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="depotlens-test-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     return session
 
