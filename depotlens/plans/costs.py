@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -548,9 +549,15 @@ def cost_report_export(
     if out_dir is None:
         out_dir = scratch_dir(spark, "cost_report_export")
     t = as_tables(spark, source)
-    summary = allocated_cost_summary(spark, t, period)
-    frames = {"detail": allocated_cost_detail(spark, t, period)}
-    for grain, name in EXPORT_GRAINS.items():
-        frames[name] = summary.where(F.col("grain") == grain)
-    frames["overall"] = summary.where(F.col("grain") == "all")
-    return write_datasets(spark, frames, f"{out_dir.rstrip('/')}/{period.start}_{period.end}")
+    # Six datasets are cut from one summary: keep it (memory, spilling to
+    # disk) for the writes instead of aggregating the allocations six times.
+    summary = allocated_cost_summary(spark, t, period).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        frames = {"detail": allocated_cost_detail(spark, t, period)}
+        for grain, name in EXPORT_GRAINS.items():
+            frames[name] = summary.where(F.col("grain") == grain)
+        frames["overall"] = summary.where(F.col("grain") == "all")
+        written = write_datasets(spark, frames, f"{out_dir.rstrip('/')}/{period.start}_{period.end}")
+    finally:
+        summary.unpersist()
+    return written
