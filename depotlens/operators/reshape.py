@@ -78,3 +78,64 @@ def one_row(parts: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
     for p in parts[1:]:
         stacked = stacked.unionByName(p, allowMissingColumns=True)
     return stacked.agg(*[F.max(c).alias(c) for c in columns])
+
+
+def month_spine(spark_source: DataFrame, start: str, end: str) -> DataFrame:
+    """One row per month touching [start, end): ``month`` (first day), ``month_start`` and
+    ``month_end`` clipped to the period (``month_end`` exclusive)."""
+    lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
+    months = spark_source.sparkSession.range(1).select(
+        F.explode(F.sequence(F.trunc(lo, "MM"), F.trunc(F.date_sub(hi, 1), "MM"), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    return months.select(
+        "month",
+        F.greatest(F.col("month"), lo).alias("month_start"),
+        F.least(F.add_months(F.col("month"), 1), hi).alias("month_end"),
+    )
+
+
+def pivot_wide(
+    df: DataFrame, index: Sequence[str], column: str, values: Sequence, measure: Column, fill: float | int | None = 0
+) -> DataFrame:
+    """Cross-tab with an explicit column list (no extra pass to discover values); gaps filled."""
+    wide = df.groupBy(*index).pivot(column, list(values)).agg(measure)
+    return wide.fillna(fill, [str(v) for v in values]) if fill is not None else wide
+
+
+def edge_periods(df: DataFrame, month_col: str, n: int = 6, last: bool = True) -> DataFrame:
+    """Rows of the first or last ``n`` distinct months present in ``df``.
+
+    The distinct months are few (one per month of history), so ranking them
+    in a single window is cheap; the rows are then kept by a semi-join.
+    """
+    order = F.col(month_col).desc() if last else F.col(month_col).asc()
+    months = df.select(month_col).distinct()
+    chosen = months.withColumn("_r", F.row_number().over(Window.orderBy(order))).where(F.col("_r") <= n).drop("_r")
+    return df.join(chosen, month_col, "left_semi")
+
+
+def apply_rate(df: DataFrame, month_col: str, rates: DataFrame, rate_name: str = "rate") -> DataFrame:
+    """Attach the rate in force in each row's month: ``valid_from <= month < valid_to``.
+
+    ``rates`` holds ``valid_from``, ``valid_to`` (NULL = open) and ``rate``;
+    a rate table is a short list of price changes, so it is broadcast for
+    the range join.
+    """
+    r = F.broadcast(rates.withColumnRenamed("rate", rate_name))
+    cond = (df[month_col] >= r["valid_from"]) & (r["valid_to"].isNull() | (df[month_col] < r["valid_to"]))
+    return df.join(r, cond, "left").drop("valid_from", "valid_to")
+
+
+def rates_frame(spark_source: DataFrame, changes: Sequence[tuple[str, str]], rate_type: str = "decimal(18,2)") -> DataFrame:
+    """A rate table from ``(valid_from, rate)`` changes in date order; each is valid until the next."""
+    rows = []
+    for i, (start, rate) in enumerate(changes):
+        end = changes[i + 1][0] if i + 1 < len(changes) else None
+        rows.append(
+            F.struct(
+                F.lit(start).cast("date").alias("valid_from"),
+                F.lit(end).cast("date").alias("valid_to"),
+                F.lit(rate).cast(rate_type).alias("rate"),
+            )
+        )
+    return spark_source.sparkSession.range(1).select(F.inline(F.array(*rows)))

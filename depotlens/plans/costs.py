@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from depotlens.functions import contains_ci, month_start, normalized_text, starts_with_ci
 from depotlens.functions.columns import money, money_sum
 from depotlens.operators.matching import mention_join
+from depotlens.operators.reshape import apply_rate, rates_frame
 from depotlens.plans.facts import allocation_rows, fleet_allocations, normalized_plates, vehicle_stores
 from depotlens.rules import DEFAULT_PERIOD, DEFAULT_RULES, Period, Rules
 from depotlens.session import scratch_dir
@@ -380,13 +381,10 @@ def tracker_cost(
         .distinct()
     )
     charged = seen.join(vehicle_stores(t).select("plate", "vehicle_id", "store_id"), "plate", "inner")
-    fee = F.lit(None).cast("decimal(18,2)")
-    for valid_from, amount in rules.tracker_fees:
-        fee = F.when(F.col("month") >= F.lit(valid_from).cast("date"), F.lit(amount).cast("decimal(18,2)")).otherwise(fee)
-    return (
-        charged.groupBy("store_id", "month")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("vehicles"))
-        .select("store_id", "month", "vehicles", (F.col("vehicles") * fee).cast("decimal(18,2)").alias("cost"))
+    counts = charged.groupBy("store_id", "month").agg(F.count(F.lit(1)).cast("bigint").alias("vehicles"))
+    fees = rates_frame(counts, rules.tracker_fees)
+    return apply_rate(counts, "month", fees, "fee").select(
+        "store_id", "month", "vehicles", (F.col("vehicles") * F.col("fee")).cast("decimal(18,2)").alias("cost")
     )
 
 
