@@ -1,9 +1,9 @@
 """Declared table contracts and the Parquet reader that enforces them.
 
 Each raw table is one Parquet dataset ``<root>/<name>.parquet``. The reader
-selects and casts to the declared schema, so reports see stable names and
-types whatever produced the files, and Spark prunes columns and pushes
-filters into the scan as usual.
+applies the declared schema, so reports see stable names and types, and
+Spark prunes columns and pushes filters into the scan as usual. Frames that
+come from elsewhere are conformed (selected and cast) to the same schema.
 """
 
 from __future__ import annotations
@@ -65,8 +65,13 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` and conform it to its declared schema."""
-    return conform(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"), name)
+    """Read ``<root>/<name>.parquet`` with its declared schema.
+
+    Handing the schema to the reader skips schema inference (no footer
+    reads while planning) and fixes names, order and types; a declared
+    column the files lack reads as NULL.
+    """
+    return spark.read.schema(schema_of(name)).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 class Tables:
