@@ -14,13 +14,6 @@ def with_axis(df: DataFrame, name: str, values: Sequence[int] | Column) -> DataF
     return df.withColumn(name, F.explode(arr))
 
 
-def axis(spark_df_source: DataFrame, name: str, values: Sequence[int]) -> DataFrame:
-    """A one-column frame holding ``values``, built from a one-row frame."""
-    return spark_df_source.sparkSession.range(1).select(
-        F.explode(F.array(*[F.lit(v).cast("bigint") for v in values])).alias(name)
-    )
-
-
 def share_of(total_over: Sequence[str], measure: str, digits: int = 2) -> Column:
     """100 * measure / sum(measure) over ``total_over``, rounded half away from zero; 0 on a zero total."""
     tot = F.sum(measure).over(Window.partitionBy(*total_over))
@@ -62,12 +55,6 @@ def top_and_bottom(
     )
 
 
-def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep the first row per key under a total order (deterministic dedupe)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
 def one_row(parts: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
     """Combine one-row frames that each carry some of ``columns`` into a single row.
 

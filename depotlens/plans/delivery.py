@@ -17,7 +17,7 @@ from depotlens.functions import (
 from depotlens.functions.columns import pct
 from depotlens.operators.reshape import share_of, with_axis
 from depotlens.operators.stats import median_from_counts, positional_values, tile_quartiles, value_counts
-from depotlens.plans.facts import routed_trips, routed_vehicles, trip_stops, with_orders
+from depotlens.plans.facts import routed_trips, trip_stops, with_orders
 from depotlens.rules import DEFAULT_PERIOD, DEFAULT_RULES, Period, Rules
 from depotlens.sources import Tables, as_tables
 

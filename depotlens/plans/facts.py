@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.functions import contains_ci, month_start, normalized_text
+from depotlens.functions import contains_ci, normalized_text
 from depotlens.rules import DEFAULT_RULES, Period, Rules
 from depotlens.sources import Tables
 
@@ -99,7 +99,3 @@ def normalized_plates(t: Tables) -> DataFrame:
         .groupBy("norm_plate")
         .agg(F.min("kind").alias("kind"))
     )
-
-
-def month_of(col: str) -> "F.Column":
-    return month_start(col).alias("month")
