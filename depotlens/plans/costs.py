@@ -225,10 +225,14 @@ def allocated_cost_detail(
 def allocated_cost_kept(spark: SparkSession, source: str | Tables, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Detail rows with one row kept per (store, created_at, amount): lowest invoice, then asset."""
     detail = allocated_cost_detail(spark, source, period)
-    w = Window.partitionBy("store_id", "created_at", "amount").orderBy(
-        F.col("invoice_id").asc_nulls_last(), F.col("asset_id").asc_nulls_last()
-    )
-    return detail.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    keys = ["store_id", "created_at", "amount"]
+    others = [c for c in detail.columns if c not in keys]
+    # Lowest invoice, then asset, NULLs last: a mergeable min_by over an ordering struct.
+    order = F.struct(
+        F.col("invoice_id").isNull(), F.col("invoice_id"), F.col("asset_id").isNull(), F.col("asset_id")
+    )
+    kept = detail.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("_k"))
+    return kept.select(*keys, "_k.*").select(*detail.columns)
 
 
 SUMMARY_GRAINS = ("store", "day", "month", "description", "asset")

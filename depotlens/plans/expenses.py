@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.functions import month_start
@@ -57,8 +57,14 @@ def expense_detail(
         & F.col("cost_center").isNotNull()
         & ~F.col("cost_center").isin(list(rules.vehicle_cost_centers))
     )
-    w = Window.partitionBy("store_id", "expense_date", "amount").orderBy("expense_id")
-    kept = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+    # One row per (store, date, amount), the lowest id: a mergeable min_by,
+    # so even a group holding a large share of all rows is reduced map-side.
+    others = [c for c in DETAIL_COLUMNS if c not in ("store_id", "expense_date", "amount")]
+    kept = (
+        rows.groupBy("store_id", "expense_date", "amount")
+        .agg(F.min_by(F.struct(*others), F.col("expense_id")).alias("_k"))
+        .select("store_id", "expense_date", "amount", "_k.*")
+    )
     if stores:
         kept = kept.where(F.col("store_id").isin(list(stores)))
     if cost_centers:

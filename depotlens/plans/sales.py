@@ -51,13 +51,21 @@ def _tied_lines(t: Tables, orders: DataFrame, rules: Rules) -> DataFrame:
 def _distinct_with_tied(rows: DataFrame, rules: Rules) -> DataFrame:
     """Drop identical rows, then make every row of an order that has a tied row tied.
 
-    Rows are hash-partitioned once by order; the duplicate removal and the
-    per-order window both reuse that partitioning, so this costs a single
-    shuffle and no join. Rows are not merged again after relabelling.
+    Duplicates are removed by hashing whole rows, which spreads even a very
+    large order over many tasks; the orders that have a tied row are
+    collected by a map-side combined aggregate and joined back, a join that
+    adaptive execution splits if one order is hot. Rows are not merged again
+    after relabelling.
     """
-    by_order = rows.repartition("store_id", "order_id").distinct()
-    tied = F.max(F.col("mode") == rules.mode_tied).over(Window.partitionBy("store_id", "order_id"))
-    return by_order.withColumn("mode", F.when(tied, F.lit(rules.mode_tied)).otherwise(F.col("mode")))
+    lines = rows.distinct()
+    tied = (
+        lines.where(F.col("mode") == rules.mode_tied)
+        .groupBy("store_id", "order_id")
+        .agg(F.lit(True).alias("_t"))
+    )
+    return lines.join(tied, ["store_id", "order_id"], "left").withColumn(
+        "mode", F.when(F.col("_t"), F.lit(rules.mode_tied)).otherwise(F.col("mode"))
+    ).drop("_t")
 
 
 def sales_mode_lines(
