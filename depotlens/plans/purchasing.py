@@ -46,6 +46,7 @@ def purchase_operations_monthly(
         F.avg(F.col("value").cast("double")).alias("value")
     )
     totals = monthly.groupBy("store_id", "operation").agg(F.sum("value").alias("op_total"))
+    # The grand total runs over one row per (store, label), a table of a few dozen rows.
     totals = totals.withColumn(
         "op_total_pct", F.round(100.0 * F.col("op_total") / F.sum("op_total").over(Window.partitionBy()), 2)
     )
