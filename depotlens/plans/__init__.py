@@ -2,7 +2,7 @@
 ``source`` is a folder of Parquet tables or a :class:`~depotlens.sources.Tables`,
 and returns a lazy DataFrame covering every store at once.
 
-``reference_sql()`` returns, for some reports, an independent statement of
+``sql_statements()`` returns, for some reports, an independent statement of
 the same result in plain SQL (DuckDB dialect, tables as views under their own
 names, default parameters). The test-suite runs both and compares them.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Report name -> SQL text of the ``.sql`` files shipped beside the reports."""
     folder = resources.files(__name__).joinpath("sql")
     return {
