@@ -59,3 +59,31 @@ def test_approximate_reports_stay_within_their_error(spark, sf001):
     tl = delivery_timeline(spark, sf001).where((F.col("status") == "ENTREGUE") & F.col("total_min").isNotNull())
     exact = tl.groupBy("store_id", F.trunc(F.to_date("trip_created_at"), "MM").alias("month")).agg(F.count("*").alias("exact_n"))
     assert q.join(exact, ["store_id", "month"], "full").where(~F.col("n").eqNullSafe(F.col("exact_n"))).count() == 0
+
+
+def test_store_filtered_runs_union_to_the_all_store_run(spark, sf001):
+    from depotlens.plans.costs import allocated_cost_detail
+    from depotlens.plans.expenses import expense_detail
+
+    every = allocated_cost_detail(spark, sf001).where(F.col("store_id").isNotNull())
+    parts = None
+    for s in range(1, 14):
+        one = allocated_cost_detail(spark, sf001, stores=[s])
+        parts = one if parts is None else parts.unionByName(one)
+    assert every.exceptAll(parts).count() == 0 and parts.exceptAll(every).count() == 0
+    whole = expense_detail(spark, sf001)
+    split = expense_detail(spark, sf001, stores=[1, 2, 3]).unionByName(expense_detail(spark, sf001, stores=list(range(4, 14))))
+    assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
+
+
+def test_results_do_not_depend_on_the_number_of_shuffle_partitions(spark, sf001):
+    names = ["picking_median_trimmed", "sales_mode_mix_monthly", "idle_runs", "delivery_kpis"]
+    before = {n: report(n)(spark, sf001).collect() for n in names}
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        after = {n: report(n)(spark, sf001).collect() for n in names}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    for n in names:
+        assert sorted(map(tuple, before[n]), key=repr) == sorted(map(tuple, after[n]), key=repr), n
