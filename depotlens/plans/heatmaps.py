@@ -69,8 +69,14 @@ def duration_rows(t: Tables, orders: DataFrame, rules: Rules = DEFAULT_RULES) ->
         F.lit("picking").alias("metric"),
         whole_minutes("created_at", "picked_at").alias("value"),
     ).withColumn("counted", F.coalesce(F.col("value") > 0, F.lit(False)))
-    stops = t.stops.where(F.col("sale_type") == rules.order_sale_type).select(
-        F.col("order_id"), F.col("order_store_id").alias("store_id"), "trip_id", F.col("store_id").alias("trip_store"), "delivered_at"
+    # Keep only stops that carry a selected order before meeting the trips, so
+    # a one-year map never joins the whole stop history to the trips.
+    stops = (
+        t.stops.where(F.col("sale_type") == rules.order_sale_type)
+        .select(
+            F.col("order_id"), F.col("order_store_id").alias("store_id"), "trip_id", F.col("store_id").alias("trip_store"), "delivered_at"
+        )
+        .join(orders.select("order_id", "store_id"), ["order_id", "store_id"], "left_semi")
     )
     trips = t.trips.select("trip_id", F.col("store_id").alias("trip_store"), "departed_at")
     carried = stops.join(trips, ["trip_id", "trip_store"], "left")
