@@ -45,8 +45,9 @@ def audience(rules: Rules = DEFAULT_RULES) -> Column:
 
 def timeline_rows(t: Tables, period: Period, rules: Rules) -> DataFrame:
     """Stops of routed trips carrying a sales order created in the period, with their minute measures."""
-    stops = trip_stops(t, routed_trips(t))
-    rows = with_orders(t, stops, period, "inner")
+    # Orders first: the period filter on orders reaches their scan and
+    # shrinks the stops before they meet the trips.
+    rows = trip_stops(t, routed_trips(t), with_orders(t, t.stops, period, "inner"))
     secs = F.abs(seconds_between("departed_at", "returned_at"))
     return rows.select(
         "store_id",
@@ -191,7 +192,7 @@ def delivery_time_heatmap(
 
 def picking_values(t: Tables, period: Period) -> DataFrame:
     """One picking time per stop carrying an order created in the period (NULL if never picked)."""
-    rows = with_orders(t, trip_stops(t, t.trips), period, "inner")
+    rows = trip_stops(t, t.trips, with_orders(t, t.stops, period, "inner"))
     return rows.select(
         F.col("order_store_id").alias("store_id"),
         "order_created_at",
@@ -251,7 +252,8 @@ def picking_median_monthly(
 def logistics_base(t: Tables, period: Period, rules: Rules) -> DataFrame:
     """Delivered stops of trips with a route and a courier, carrying an order created in the period."""
     trips = t.trips.where(F.col("route_meters").isNotNull() & F.col("courier_id").isNotNull())
-    rows = with_orders(t, trip_stops(t, trips), period, "inner").where(F.col("status") == rules.delivered)
+    delivered = with_orders(t, t.stops.where(F.col("status") == rules.delivered), period, "inner")
+    rows = trip_stops(t, trips, delivered)
     rows = rows.select(
         "*",
         whole_minutes("order_created_at", "picked_at").alias("picking_min"),
@@ -475,7 +477,7 @@ def delivery_type_comparison(
         .agg(F.count(F.lit(1)).alias("tied"))
     )
     fast = (
-        with_orders(t, trip_stops(t, routed_trips(t)), period, "inner")
+        trip_stops(t, routed_trips(t), with_orders(t, t.stops, period, "inner"))
         .where(
             (F.col("status") == rules.delivered)
             & ((F.col("odometer_in") - F.col("odometer_out")) <= rules.short_haul_km)

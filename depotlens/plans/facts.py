@@ -46,8 +46,8 @@ def routed_trips(t: Tables, trips: DataFrame | None = None) -> DataFrame:
     )
 
 
-def trip_stops(t: Tables, trips: DataFrame) -> DataFrame:
-    """Stops joined to their trip; trip columns carry a ``trip_`` prefix where names clash."""
+def trip_stops(t: Tables, trips: DataFrame, stops: DataFrame | None = None) -> DataFrame:
+    """Stops (all, or the given subset) joined to their trip; trip columns carry a ``trip_`` prefix where names clash."""
     tr = trips.select(
         "trip_id",
         "store_id",
@@ -63,7 +63,7 @@ def trip_stops(t: Tables, trips: DataFrame) -> DataFrame:
         "vehicle_id",
         F.col("status").alias("trip_status"),
     )
-    return t.stops.join(tr, ["trip_id", "store_id"], "inner")
+    return (t.stops if stops is None else stops).join(tr, ["trip_id", "store_id"], "inner")
 
 
 def with_orders(t: Tables, stops: DataFrame, period: Period | None, how: str = "inner") -> DataFrame:
