@@ -157,3 +157,52 @@ def fuel_yoy_weekly(
     )
 
 
+
+
+def fuel_efficiency_by_vehicle(spark: SparkSession, source: str | Tables, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Litres per 100 km and money per km per registered vehicle and month, beside its stated consumption.
+
+    Litres are both fuels of the vehicle's refuellings (exact duplicate rows
+    once) in the month; kilometres are the odometer distance of its trips
+    created in the month, leaving out trips whose odometer is missing or runs
+    backwards. Ratios are NULL without kilometres.
+    """
+    t = as_tables(spark, source)
+    fuel = (
+        t.refuels.where(period.contains(F.col("fueled_at")))
+        .distinct()
+        .groupBy("vehicle_id", month_start("fueled_at").alias("month"))
+        .agg(
+            F.sum(F.coalesce("litres_1", F.lit(0)) + F.coalesce("litres_2", F.lit(0))).alias("litres"),
+            F.sum("total").alias("value"),
+        )
+    )
+    dist = F.col("odometer_in") - F.col("odometer_out")
+    km = (
+        t.trips.where(period.contains(F.col("created_at")) & (dist >= 0))
+        .groupBy("vehicle_id", month_start("created_at").alias("month"))
+        .agg(F.sum(dist).alias("km"))
+    )
+    stated = t.vehicles.select(
+        "vehicle_id",
+        "plate",
+        F.when(
+            F.col("tracker.fuel.consumption_per_km").rlike(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"),
+            F.trim(F.col("tracker.fuel.consumption_per_km")).cast("double"),
+        ).alias("stated_consumption"),
+    )
+    rows = fuel.join(km, ["vehicle_id", "month"], "full").join(stated, "vehicle_id", "inner")
+    litres = F.coalesce("litres", F.lit(0)).cast("decimal(18,2)")
+    value = F.coalesce("value", F.lit(0)).cast("decimal(18,2)")
+    km_col = F.coalesce("km", F.lit(0)).cast("bigint")
+    return rows.select(
+        "vehicle_id",
+        "plate",
+        "month",
+        litres.alias("litres"),
+        value.alias("value"),
+        km_col.alias("km"),
+        F.when(km_col > 0, 100.0 * litres.cast("double") / km_col).alias("litres_per_100km"),
+        F.when(km_col > 0, value.cast("double") / km_col).alias("cost_per_km"),
+        "stated_consumption",
+    )
