@@ -15,6 +15,7 @@ from depotlens.functions.labels import (
     lenient_number,
     month_name,
     number_label,
+    parse_duration,
     to_epoch_millis,
 )
 from depotlens.operators.reshape import apply_rate, edge_periods, month_spine, pivot_wide, rates_frame
@@ -94,3 +95,9 @@ def test_run_sql_binds_parameters(spark, sf001):
         (F.col("created_at") >= F.lit("2024-01-01").cast("timestamp_ntz")) & (F.col("created_at") < F.lit("2025-01-01").cast("timestamp_ntz"))
     ).count()
     assert sum(r.n for r in df.collect()) == total
+
+
+def test_parse_duration_reads_back_clock_labels(spark):
+    df = spark.createDataFrame([("26:03:00",), ("0:00:30",), ("1:5:00",), (None,)], "t string")
+    got = [r.m for r in df.select(parse_duration("t").alias("m")).collect()]
+    assert got == [1563.0, 0.5, None, None]
