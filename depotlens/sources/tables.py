@@ -106,9 +106,6 @@ class Tables:
         return self.get(name)
 
 
-Source = "str | Tables"
-
-
-def as_tables(spark: SparkSession, source: "str | Tables") -> Tables:
+def as_tables(spark: SparkSession, source: str | Tables) -> Tables:
     """Accept either a folder of Parquet tables or a ready :class:`Tables`."""
     return source if isinstance(source, Tables) else Tables(spark, source)
