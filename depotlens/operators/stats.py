@@ -94,3 +94,67 @@ def iqr_fence(quartiles: DataFrame, k: float = 1.5) -> DataFrame:
     """Add ``lo`` and ``hi`` = [q1 - k*iqr, q3 + k*iqr] to a quartile table."""
     iqr = F.col("q3") - F.col("q1")
     return quartiles.withColumn("lo", F.col("q1") - k * iqr).withColumn("hi", F.col("q3") + k * iqr)
+
+
+SUB_BUCKETS = 1024
+
+
+def _order_buckets(v: Column) -> list[Column]:
+    """Order-preserving bucket keys of a double: sign, signed binade, signed mantissa slice.
+
+    Buckets do not overlap and sort like their values; each spans 1/1024 of
+    a power-of-two range, so a bucket of money amounts holds few distinct values.
+    """
+    x = F.abs(v)
+    s = F.signum(v).cast("int")
+    e0 = F.floor(F.log2(x))
+    scaled0 = x / F.pow(F.lit(2.0), e0)
+    # log2 may be off by one at exact powers of two; the scaled value tells.
+    e = F.when(scaled0 >= 2, e0 + 1).when(scaled0 < 1, e0 - 1).otherwise(e0)
+    m = F.least(F.greatest(F.floor((x / F.pow(F.lit(2.0), e) - 1) * SUB_BUCKETS), F.lit(0)), F.lit(SUB_BUCKETS - 1))
+    nonzero = x > 0
+    return [
+        s.alias("_k1"),
+        (s * F.when(nonzero, e).otherwise(F.lit(0))).cast("bigint").alias("_k2"),
+        (s * F.when(nonzero, m).otherwise(F.lit(0))).cast("bigint").alias("_k3"),
+    ]
+
+
+def exact_median_global(df: DataFrame, value: str) -> DataFrame:
+    """Exact median (mean of the two middle values) of a numeric column over the whole frame.
+
+    Two passes, no single-task merge of all distinct values: counts per
+    order-preserving bucket are combined across the cluster, the bucket
+    table (bounded by the value range, not the row count) locates the middle
+    positions, and only the one or two buckets holding them are ranked
+    value by value. Returns one row with ``median`` (NULL without values).
+    """
+    vals = df.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    keyed = vals.select("_v", *_order_buckets(F.col("_v")))
+    keys = ["_k1", "_k2", "_k3"]
+    buckets = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
+    # The bucket table has one row per occupied bucket: a few thousand for real data.
+    ordered = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    located = (
+        buckets.withColumn("_cum", F.sum("_c").over(ordered))
+        .withColumn("_n", F.sum("_c").over(Window.partitionBy()))
+        .withColumn("_lo", F.floor((F.col("_n") + 1) / 2))
+        .withColumn("_hi", F.ceil((F.col("_n") + 1) / 2))
+        .withColumn("_before", F.col("_cum") - F.col("_c"))
+    )
+    hit = (F.col("_before") < F.col("_lo")) & (F.col("_lo") <= F.col("_cum"))
+    hit = hit | ((F.col("_before") < F.col("_hi")) & (F.col("_hi") <= F.col("_cum")))
+    chosen = located.where(hit).select(*keys, "_before", "_lo", "_hi")
+    # At most two buckets hold the middle positions, a proven bound for the broadcast.
+    inside = keyed.join(F.broadcast(chosen), keys, "inner").groupBy(*keys, "_before", "_lo", "_hi", "_v").agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    within = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.withColumn("_pos", F.col("_before") + F.sum("_c").over(within)).withColumn(
+        "_first", F.col("_pos") - F.col("_c") + 1
+    )
+
+    def at(pos: str) -> Column:
+        return F.max(F.when((F.col("_first") <= F.col(pos)) & (F.col(pos) <= F.col("_pos")), F.col("_v")))
+
+    return ranked.agg(((at("_lo") + at("_hi")) / 2).alias("median"))

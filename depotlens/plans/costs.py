@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from depotlens.functions import contains_ci, month_start, normalized_text, starts_with_ci
 from depotlens.functions.columns import money, money_sum
 from depotlens.operators.matching import mention_join
-from depotlens.operators.reshape import apply_rate, rates_frame
+from depotlens.operators.reshape import apply_rate, one_row, rates_frame
+from depotlens.operators.stats import exact_median_global
 from depotlens.plans.facts import allocation_rows, fleet_allocations, normalized_plates, vehicle_stores
 from depotlens.rules import DEFAULT_PERIOD, DEFAULT_RULES, Period, Rules
 from depotlens.session import scratch_dir
@@ -274,12 +275,16 @@ def allocated_cost_summary(spark: SparkSession, source: str | Tables, period: Pe
         F.lit(None).cast("bigint").alias("stores"),
     )
     overall = kept.agg(
-        F.lit("all").alias("grain"),
-        F.lit(None).cast("string").alias("value"),
         *measures,
-        F.median(F.col("amount").cast("double")).alias("median_amount"),
         F.count_distinct("store_id").cast("bigint").alias("stores"),
     )
+    # The median runs over every allocation row, so it uses the two-pass
+    # bucketed selection instead of one task holding every distinct amount.
+    median = exact_median_global(kept, "amount").select(F.col("median").alias("median_amount"))
+    overall = one_row([overall, median], ["total", "mean_amount", "rows", "median_amount", "stores"]).select(
+        F.lit("all").alias("grain"), F.lit(None).cast("string").alias("value"),
+        "total", "mean_amount", "rows", "median_amount", "stores",
+    )
     return grains.unionByName(overall)
 
 

@@ -99,3 +99,26 @@ def test_mention_join_equals_brute_force(spark):
     got = sorted((r.doc, r.p) for r in mention_join(docs, "t", tdf, "p").collect())
     expected = sorted((i, p) for i, t in enumerate(texts) for p in terms if p in t)
     assert got == expected
+
+
+def test_global_median_equals_python_median(spark):
+    import random
+    import statistics
+
+    from depotlens.operators.stats import exact_median_global
+
+    rnd = random.Random(5)
+    cases = [
+        [1.0, 2.0, 4.0, 8.0, 9.0, 100.0],
+        [5.0],
+        [0.0, 0.0, -1.0, 2.0],
+        [-8.0, -4.0, -2.0, -1.0, 0.5, 0.25],
+        [round(rnd.uniform(-1000, 100000), 2) for _ in range(3000)],
+        [float(2 ** rnd.randint(-5, 30)) * rnd.choice([1, -1]) for _ in range(501)],
+    ]
+    for vals in cases:
+        df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "x double")
+        got = exact_median_global(df, "x").first()["median"]
+        assert abs(got - statistics.median(vals)) < 1e-9, vals[:5]
+    empty = spark.createDataFrame([], "x double")
+    assert exact_median_global(empty, "x").first()["median"] is None
