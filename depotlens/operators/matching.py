@@ -1,11 +1,10 @@
 """Mention join: which terms occur inside which texts, as an equi-join.
 
 A nested-loop ``contains`` join costs texts x terms. Instead every text is
-exploded into its short grams (one per position and gram length 1..g) and
-equi-joined to the terms on their leading gram; the candidate is then
-verified with one ``substring`` comparison. Work grows with the text length
-and the number of terms sharing a prefix, and both sides are shuffled on the
-gram, so no side has to fit in memory.
+cut into its substrings of the lengths that terms have, and those are
+equi-joined to the terms. A row of the join carries one such substring and
+the text's other columns, never the text, so shuffled bytes grow in
+proportion to the texts, and no side has to fit in memory.
 """
 
 from __future__ import annotations
@@ -13,37 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GRAM = 3
 
-
-def mention_join(
-    texts: DataFrame,
-    text_col: str,
-    terms: DataFrame,
-    term_col: str,
-    gram: int = GRAM,
-) -> DataFrame:
+def mention_join(texts: DataFrame, text_col: str, terms: DataFrame, term_col: str) -> DataFrame:
     """Rows of ``texts`` x ``terms`` where the term is a substring of the text.
 
     Both columns must already be normalised; empty terms never match and
     NULL texts give nothing. Returns the text columns (without ``text_col``)
-    and the term columns, one row per distinct (text row, term).
+    and the term columns, one row per distinct (text row, term). Terms should
+    have few different lengths, as plates and codes do: each adds a pass.
     """
-    t_len = F.length(F.col(term_col))
-    keyed_terms = (
-        terms.where(F.col(term_col).isNotNull() & (t_len > 0))
-        .withColumn("_g", F.least(t_len, F.lit(gram)))
-        .withColumn("_gram", F.expr(f"substring({term_col}, 1, _g)"))
-    )
-    text_keys = [c for c in texts.columns if c != text_col]
-    grams = (
-        texts.where(F.col(text_col).isNotNull() & (F.length(F.col(text_col)) > 0))
-        .withColumn("_pos", F.explode(F.sequence(F.lit(1), F.length(F.col(text_col)))))
-        .withColumn("_g", F.explode(F.sequence(F.lit(1), F.lit(gram))))
-        .withColumn("_gram", F.expr(f"substring({text_col}, _pos, _g)"))
-        .where(F.length("_gram") == F.col("_g"))
-    )
-    joined = grams.join(keyed_terms, ["_g", "_gram"], "inner").where(
-        F.expr(f"substring({text_col}, _pos, length({term_col}))") == F.col(term_col)
-    )
-    return joined.select(*text_keys, *terms.columns).dropDuplicates([*text_keys, term_col])
+    terms = terms.where(F.length(term_col) > 0)
+    lengths = sorted(r[0] for r in terms.select(F.length(term_col)).distinct().collect())
+    keys = [c for c in texts.columns if c != text_col]
+    places = F.sequence(F.lit(1), F.greatest(F.length(text_col), F.lit(1)))
+    pieces = [F.transform(places, _piece(text_col, n)) for n in lengths] or [F.array().cast("array<string>")]
+    whole = F.array_distinct(F.filter(F.concat(*pieces), lambda x: x.isNotNull()))
+    cut = texts.select(*keys, F.explode(whole).alias(term_col)).distinct()
+    return cut.join(terms, term_col).select(*keys, *terms.columns).distinct()
+
+
+def _piece(text_col: str, length: int):
+    """The substring of ``length`` characters at a place, NULL where the text ends before."""
+    return lambda at: F.when(at + length - 1 <= F.length(text_col), F.substring(F.col(text_col), at, F.lit(length)))

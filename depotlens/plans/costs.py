@@ -330,8 +330,8 @@ def _in_stores(col: str, rules: Rules) -> F.Column:
     return F.col(col).between(min(rules.stores), max(rules.stores))
 
 
-def write_off_plate_costs(t: Tables, period: Period, rules: Rules) -> DataFrame:
-    """Stock write-off invoices counted in full once per car or motorbike plate their notes name."""
+def write_off_plate_costs(t: Tables, period: Period, rules: Rules, kinds: Sequence[str] | None = None) -> DataFrame:
+    """Stock write-off invoices counted in full once per plate their notes name, of all vehicles or only of ``kinds``."""
     docs = t.outbound_documents.where(
         _in_stores("store_id", rules)
         & period.contains(F.col("issued_at"))
@@ -339,7 +339,9 @@ def write_off_plate_costs(t: Tables, period: Period, rules: Rules) -> DataFrame:
         & (F.col("doc_type") == "INVOICE")
         & (F.upper("operation") == rules.writeoff_invoice_operation.upper())
     ).select("doc_type", "doc_id", "store_id", "issued_at", "total", normalized_text("notes").alias("norm_notes"))
-    plates = normalized_plates(t).where(F.col("kind").isin(list(rules.maintenance_vehicle_kinds)))
+    plates = normalized_plates(t)
+    if kinds is not None:
+        plates = plates.where(F.col("kind").isin(list(kinds)))
     return mention_join(docs, "norm_notes", plates, "norm_plate")
 
 
@@ -353,7 +355,7 @@ def maintenance_cost(
     """
     t = as_tables(spark, source)
     inv = (
-        write_off_plate_costs(t, period, rules)
+        write_off_plate_costs(t, period, rules, rules.maintenance_vehicle_kinds)
         .groupBy("store_id", month_start("issued_at").alias("month"), "norm_plate")
         .agg(F.sum("total").alias("inv"))
     )
@@ -481,7 +483,7 @@ def cost_center_store_totals(
     spark: SparkSession, source: str | Tables, period: Period = DEFAULT_PERIOD, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Total vehicle cost per store 1-13 over the period, 0 for stores without cost."""
-    ledger = cost_center_ledger(spark, source, period, rules).where(period.contains_date(F.col("month")))
+    ledger = cost_center_ledger(spark, source, period, rules).where(F.col("month").isin(period.months()))
     stores = spark.range(1).select(F.explode(F.array(*[F.lit(s).cast("bigint") for s in rules.stores])).alias("store_id"))
     totals = ledger.groupBy("store_id").agg(F.sum("amount").alias("total"))
     return stores.join(totals, "store_id", "left").select(

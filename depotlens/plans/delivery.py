@@ -47,7 +47,7 @@ def timeline_rows(t: Tables, period: Period, rules: Rules) -> DataFrame:
     """Stops of routed trips carrying a sales order created in the period, with their minute measures."""
     # Orders first: the period filter on orders reaches their scan and
     # shrinks the stops before they meet the trips.
-    rows = trip_stops(t, routed_trips(t), with_orders(t, t.stops, period, "inner"))
+    rows = trip_stops(t, routed_trips(t), with_orders(t, t.stops, period, "inner", rules))
     secs = F.abs(seconds_between("departed_at", "returned_at"))
     return rows.select(
         "store_id",
@@ -64,7 +64,9 @@ def timeline_rows(t: Tables, period: Period, rules: Rules) -> DataFrame:
         whole_minutes("departed_at", "delivered_at").alias("road_min"),
         (F.col("odometer_in") - F.col("odometer_out")).alias("odometer_km"),
         clock_seconds(rules).alias("clock_seconds"),
-        F.least(F.col("route_seconds"), F.lit(rules.day_cap_s)).cast("bigint").alias("planned_seconds"),
+        F.when(F.col("route_seconds").isNotNull(), F.least(F.col("route_seconds"), F.lit(rules.day_cap_s)))
+        .cast("bigint")
+        .alias("planned_seconds"),
         F.when(F.col("route_seconds") == 0, F.lit(None)).otherwise(secs / F.col("route_seconds")).cast("double").alias(
             "clock_ratio"
         ),
@@ -190,9 +192,9 @@ def delivery_time_heatmap(
 # ---------------------------------------------------------------- picking medians
 
 
-def picking_values(t: Tables, period: Period) -> DataFrame:
+def picking_values(t: Tables, period: Period, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One picking time per stop carrying an order created in the period (NULL if never picked)."""
-    rows = trip_stops(t, t.trips, with_orders(t, t.stops, period, "inner"))
+    rows = trip_stops(t, t.trips, with_orders(t, t.stops, period, "inner", rules))
     return rows.select(
         F.col("order_store_id").alias("store_id"),
         "order_created_at",
@@ -252,7 +254,7 @@ def picking_median_monthly(
 def logistics_base(t: Tables, period: Period, rules: Rules) -> DataFrame:
     """Delivered stops of trips with a route and a courier, carrying an order created in the period."""
     trips = t.trips.where(F.col("route_meters").isNotNull() & F.col("courier_id").isNotNull())
-    delivered = with_orders(t, t.stops.where(F.col("status") == rules.delivered), period, "inner")
+    delivered = with_orders(t, t.stops.where(F.col("status") == rules.delivered), period, "inner", rules)
     rows = trip_stops(t, trips, delivered)
     rows = rows.select(
         "*",
@@ -477,7 +479,7 @@ def delivery_type_comparison(
         .agg(F.count(F.lit(1)).alias("tied"))
     )
     fast = (
-        trip_stops(t, routed_trips(t), with_orders(t, t.stops, period, "inner"))
+        trip_stops(t, routed_trips(t), with_orders(t, t.stops, period, "inner", rules))
         .where(
             (F.col("status") == rules.delivered)
             & ((F.col("odometer_in") - F.col("odometer_out")) <= rules.short_haul_km)
@@ -624,7 +626,7 @@ def courier_monthly_scorecard(
     )
     trip_counts = trips.groupBy("courier", "month").agg(F.count(F.lit(1)).cast("bigint").alias("trips"))
     stops = t.stops.where(F.col("kind") == rules.delivery_kind).join(trips, ["trip_id", "store_id"], "inner")
-    stops = with_orders(t, stops, None, "left").withColumn(
+    stops = with_orders(t, stops, None, "left", rules).withColumn(
         "total_min", whole_minutes("order_created_at", "delivered_at")
     )
     delivered = F.col("status") == rules.delivered

@@ -30,7 +30,7 @@ DETAIL_COLUMNS = [
 
 def _search(pattern: str) -> Column:
     """Case-insensitive regex over description, payee, notes and the amount's decimal text; NULL never matches."""
-    rx = "(?i)" + pattern
+    rx = "(?iu)" + pattern
     hit = F.lit(False)
     for c in (F.col("description"), F.col("payee"), F.col("notes"), F.col("amount").cast("string")):
         hit = hit | F.coalesce(c.rlike(rx), F.lit(False))

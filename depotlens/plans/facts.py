@@ -66,7 +66,7 @@ def trip_stops(t: Tables, trips: DataFrame, stops: DataFrame | None = None) -> D
     return (t.stops if stops is None else stops).join(tr, ["trip_id", "store_id"], "inner")
 
 
-def with_orders(t: Tables, stops: DataFrame, period: Period | None, how: str = "inner") -> DataFrame:
+def with_orders(t: Tables, stops: DataFrame, period: Period | None, how: str = "inner", rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Attach the sales order a 'ROMANEIO' stop carries; ``period`` filters on the order's created_at."""
     orders = t.sales_orders
     if period is not None:
@@ -79,7 +79,7 @@ def with_orders(t: Tables, stops: DataFrame, period: Period | None, how: str = "
         F.lit(True).alias("has_order"),
     )
     cond = (
-        (stops["sale_type"] == F.lit(DEFAULT_RULES.order_sale_type))
+        (stops["sale_type"] == F.lit(rules.order_sale_type))
         & (stops["order_id"] == orders["o_order_id"])
         & (stops["order_store_id"] == orders["o_store_id"])
     )

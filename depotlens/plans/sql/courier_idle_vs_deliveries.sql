@@ -52,12 +52,12 @@ WITH runs AS (
            CAST(ss.med AS DOUBLE) AS median_total_min
     FROM tc LEFT JOIN ss USING (courier, month)
 ), drivers AS (
-    SELECT tracker.device_id AS device_id, upper(trim(tracker.last_driver_name)) AS courier FROM vehicles
-    WHERE tracker IS NOT NULL AND tracker.last_driver_name IS NOT NULL AND trim(tracker.last_driver_name) <> ''
+    SELECT device_id, captured_at AS started_at, min(upper(trim(driver_name))) AS courier FROM tracker_pings
+    WHERE trim(driver_name) <> '' GROUP BY 1, 2
 ), idle AS (
     SELECT d.courier, CAST(date_trunc('month', r.started_at) AS DATE) AS month, sum(r.duration_s) / 60.0 AS idle_minutes,
            count(*) AS idle_runs
-    FROM runs r JOIN drivers d USING (device_id) GROUP BY 1, 2
+    FROM runs r JOIN drivers d USING (device_id, started_at) GROUP BY 1, 2
 )
 SELECT coalesce(c.courier, i.courier) AS courier, coalesce(c.month, i.month) AS month, coalesce(c.trips, 0) AS trips,
        coalesce(c.delivered, 0) AS delivered, c.success_pct, coalesce(i.idle_minutes, 0.0) AS idle_minutes,

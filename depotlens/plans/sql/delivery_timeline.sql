@@ -7,7 +7,7 @@ SELECT s.store_id, s.trip_id, s.item, s.order_id, s.order_store_id,
        t.odometer_in - t.odometer_out AS odometer_km,
        CAST(CASE WHEN t.departed_at IS NULL OR t.returned_at IS NULL THEN 86399
             ELSE least(abs(epoch(t.returned_at - t.departed_at)), 86399) END AS BIGINT) AS clock_seconds,
-       CAST(least(t.route_seconds, 86399) AS BIGINT) AS planned_seconds,
+       CAST(CASE WHEN t.route_seconds IS NOT NULL THEN least(t.route_seconds, 86399) END AS BIGINT) AS planned_seconds,
        CASE WHEN t.route_seconds = 0 THEN NULL
             ELSE abs(epoch(t.returned_at - t.departed_at)) / t.route_seconds END AS clock_ratio
 FROM stops s

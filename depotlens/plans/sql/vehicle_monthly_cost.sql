@@ -10,7 +10,7 @@ WITH plates AS (
       AND upper(operation) = 'LANCAMENTO EFETUADO A TITULO DE BAIXA DE ESTOQUE (CONSUMO)'
 ), maint AS (
     SELECT v.vehicle_id, CAST(date_trunc('month', d.issued_at) AS DATE) AS month, sum(d.total) AS maintenance
-    FROM inv_docs d JOIN plates p ON contains(d.n, p.p) AND p.kind IN ('MOTO', 'CARRO')
+    FROM inv_docs d JOIN plates p ON contains(d.n, p.p)
     JOIN vehicles v ON regexp_replace(upper(v.plate), '[^A-Z0-9]', '', 'g') = p.p
     GROUP BY 1, 2
 ), fuel AS (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -35,10 +36,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster this must be a folder every executor reaches; it is read
     from the session. Only when the session names none (a local test run) is
-    a fresh temporary folder made and set as the context's checkpoint folder.
+    a fresh temporary folder made and set as the context's checkpoint folder;
+    any other master without a shared folder is an error, since executors would
+    write to their own disks.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="depotlens-ckpt-"))
         path = spark.sparkContext.getCheckpointDir()
     return path

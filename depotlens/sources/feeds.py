@@ -9,6 +9,7 @@ rather than a different table shape.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,12 @@ def read_tracker_reports(
     field equals ``skip_marker`` (the reports' "no spending" line) are dropped.
     Missing required columns raise before any data is read.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    # each month's file has its own column order, so files are read one by one and stacked by name
+    files = [r["path"] for r in spark.read.format("binaryFile").load(path).select("path").distinct().orderBy("path").collect()]
+    reports = [spark.read.option("header", True).option("inferSchema", False).csv(f) for f in files]
+    if not reports:
+        raise ValueError(f"no tracker reports under {path}")
+    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports)
     missing = [c for c in (day_column, plate_column, *required) if c not in raw.columns]
     if missing:
         raise ValueError(f"tracker reports lack columns {missing}")

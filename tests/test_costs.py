@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from depotlens.plans import costs
 from depotlens.plans.costs import cost_per_delivery, maintenance_cost, tracker_cost, cost_report_export
+from depotlens.rules import Period
 from depotlens.sources import Tables
 from tests.conftest import make_table
 
@@ -123,3 +125,10 @@ def test_cost_report_export_round_trips_and_replaces(spark, sf001, tmp_path):
     assert written.exceptAll(allocated_cost_detail(spark, sf001)).count() == 0
     assert allocated_cost_detail(spark, sf001).exceptAll(written).count() == 0
     assert first["overall"] == 1
+
+
+def test_store_totals_count_a_first_month_that_starts_midway(spark, sf001):
+    period = Period("2024-01-15", "2024-04-01")
+    totals = costs.cost_center_store_totals(spark, sf001, period).agg({"total": "sum"}).first()[0]
+    ledger = costs.cost_center_ledger(spark, sf001, period).where("store_id between 1 and 13 and month between '2024-01-01' and '2024-03-01'")
+    assert totals == ledger.agg({"amount": "sum"}).first()[0] > 0

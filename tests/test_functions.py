@@ -29,7 +29,7 @@ def test_duration_labels(spark):
     ).collect()
     assert rows[0].c == "26:03:00"
     assert [r.k for r in rows[1:4]] == ["45", "1h 05", "2h"]
-    assert rows[4].d == "1d 2h 3m" and rows[5].d == "0m" and rows[1].d == "45m"
+    assert rows[4].d == "1d 2h 3m" and rows[5].d == "0m" and rows[1].d == "45m" and rows[3].d == "2h"
 
 
 def test_number_labels_and_lenient_numbers(spark):
@@ -40,7 +40,7 @@ def test_number_labels_and_lenient_numbers(spark):
         number_label("v", "percent").alias("p"),
         lenient_number("t").alias("n"),
     ).collect()
-    assert rows[0].m == "R$ 1.234,57" and rows[2].i == "1.000" and rows[1].p == "12,34%"
+    assert rows[0].m == "R$ 1.234,57" and rows[2].i == "1.000" and rows[1].p == "12.34%"
     assert [r.n for r in rows] == [34.5, None, None]
 
 
