@@ -106,13 +106,16 @@ def parse_records(data: bytes) -> Iterator[tuple]:
         yield (
             name["warc-record-id"], fields["warc-type"], fields.get("warc-target-uri"),
             fields.get("warc-payload-digest", "").removeprefix("sha1:") or None, name.get("warc-refers-to"),
-            name.get("warc-segment-origin-id", name["warc-record-id"]), int(fields.get("warc-segment-number", 1)),
+            name.get("warc-segment-origin-id", name["warc-record-id"]), int(fields.get("warc-segment-number", 0)),
             int(fields["warc-segment-total-length"]) if "warc-segment-total-length" in fields else None, data[body:at],
         )
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all WARC files under ``path``, gzipped or not; columns of :data:`RECORD`."""
+    """The records of all WARC files under ``path``, gzipped or not; columns of :data:`RECORD`.
+
+    Records that are not cut have segment number 0.
+    """
 
     def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [x.split()[0] for x in RECORD.split(", ")]
@@ -147,11 +150,11 @@ def reassemble(records: DataFrame) -> DataFrame:
     whole = records.groupBy(F.col("origin_id").alias("record_id")).agg(
         F.array_sort(F.collect_list(F.struct("segment", "block"))).alias("parts"),
         F.max("total_length").alias("total_length"),
-        *[F.max(F.when(F.col("segment") == 1, F.col(c))).alias(c) for c in columns],
+        *[F.max(F.when(F.col("segment") <= 1, F.col(c))).alias(c) for c in columns],
     )
     block = F.aggregate("parts", F.lit(b""), lambda a, b: F.concat(a, b["block"]))
     last = F.element_at("parts", -1)["segment"]
-    intact = (last == F.size("parts")) & ((last == 1) | (F.octet_length("block") == F.col("total_length")))
+    intact = (last == 0) | ((last == F.size("parts")) & (F.octet_length("block") == F.col("total_length")))
 
     @F.pandas_udf("binary")
     def decoded(blocks: pd.Series) -> pd.Series:
