@@ -147,20 +147,20 @@ def reassemble(records: DataFrame) -> DataFrame:
     length is not the stated one. Revisits have an empty payload of their own.
     """
     columns = ["record_type", "uri", "digest", "refers_to"]
-    whole = records.groupBy(F.col("origin_id").alias("record_id")).agg(
+    whole = records.where("segment = 0").select("record_id", *columns, "block")  # not cut: nothing to gather
+    cut = records.where("segment > 0").groupBy(F.col("origin_id").alias("record_id")).agg(
         F.array_sort(F.collect_list(F.struct("segment", "block"))).alias("parts"),
         F.max("total_length").alias("total_length"),
-        *[F.max(F.when(F.col("segment") <= 1, F.col(c))).alias(c) for c in columns],
+        *[F.max(F.when(F.col("segment") == 1, F.col(c))).alias(c) for c in columns],
     )
-    block = F.aggregate("parts", F.lit(b""), lambda a, b: F.concat(a, b["block"]))
-    last = F.element_at("parts", -1)["segment"]
-    intact = (last == 0) | ((last == F.size("parts")) & (F.octet_length("block") == F.col("total_length")))
+    cut = cut.withColumn("block", F.aggregate("parts", F.lit(b""), lambda a, b: F.concat(a, b["block"])))
+    intact = (F.element_at("parts", -1)["segment"] == F.size("parts")) & (F.octet_length("block") == F.col("total_length"))
+    joined = whole.union(cut.select("record_id", *columns, F.when(intact, F.col("block")).alias("block")))
 
     @F.pandas_udf("binary")
     def decoded(blocks: pd.Series) -> pd.Series:
         return blocks.map(payload_of, na_action="ignore")
 
-    joined = whole.withColumn("block", block).withColumn("block", F.when(intact, F.col("block")))
     return joined.select("record_id", *columns, decoded("block").alias("payload"))
 
 
