@@ -38,21 +38,18 @@ def top_and_bottom(
 ) -> DataFrame:
     """The k largest and k smallest rows per partition, with ``ranking`` and ``position``.
 
-    Ties go to the smaller ``tie_keys``. Both rankings are numbered in one
-    pass over ``df``; a row in both lists comes out once per list.
+    Ties go to the smaller ``tie_keys``; a row in both lists comes out once per
+    list. Each list has its own filter on the position, so Spark keeps only k
+    rows per partition and task before it brings a partition together.
     """
-    ties = [F.col(c).asc_nulls_first() for c in tie_keys]
-    w_top = Window.partitionBy(*partition).orderBy(F.col(measure).desc(), *ties)
-    w_bot = Window.partitionBy(*partition).orderBy(F.col(measure).asc(), *ties)
-    numbered = df.withColumn("_top", F.row_number().over(w_top)).withColumn("_bot", F.row_number().over(w_bot))
-    entries = F.array(
-        F.when(F.col("_top") <= k, F.struct(top_label.alias("ranking"), F.col("_top").alias("position"))),
-        F.when(F.col("_bot") <= k, F.struct(bottom_label.alias("ranking"), F.col("_bot").alias("position"))),
-    )
-    kept = numbered.where((F.col("_top") <= k) | (F.col("_bot") <= k))
-    return kept.withColumn("_e", F.explode(F.filter(entries, lambda e: e.isNotNull()))).select(
-        *[c for c in df.columns], F.col("_e.ranking").alias("ranking"), F.col("_e.position").alias("position")
-    )
+
+    def first_k(order: Column, label: Column) -> DataFrame:
+        ties = [F.col(c).asc_nulls_first() for c in tie_keys]
+        place = F.row_number().over(Window.partitionBy(*partition).orderBy(order, *ties))
+        kept = df.withColumn("position", place).where(F.col("position") <= k)
+        return kept.select(*df.columns, label.alias("ranking"), "position")
+
+    return first_k(F.col(measure).desc(), top_label).unionByName(first_k(F.col(measure).asc(), bottom_label))
 
 
 def one_row(parts: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:

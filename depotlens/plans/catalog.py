@@ -16,14 +16,15 @@ RESALE_PURPOSE = 1
 def _coverage(products: DataFrame) -> DataFrame:
     cls = F.when(F.col("abc_class").isNull() | (F.col("abc_class") == ""), F.lit("Z")).otherwise(F.col("abc_class"))
     rows = products.select(cls.alias("class"), is_present("catalog_code").alias("has_code"))
-    rolled = rows.rollup("class").agg(
+    classes = rows.groupBy("class").agg(
         F.count(F.when(~F.col("has_code"), 1)).cast("bigint").alias("without_code"),
         F.count(F.when(F.col("has_code"), 1)).cast("bigint").alias("with_code"),
-        F.grouping("class").alias("_g"),
     )
+    # A global aggregate has its row even where there are no products.
+    totals = classes.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("without_code", "with_code")])
     total = F.col("without_code") + F.col("with_code")
-    return rolled.where((F.col("_g") == 1) | F.col("class").isNotNull()).select(
-        F.when(F.col("_g") == 1, F.lit("TOTAL")).otherwise(F.col("class")).alias("class"),
+    return classes.unionByName(totals.withColumn("class", F.lit("TOTAL"))).select(
+        "class",
         "without_code",
         "with_code",
         total.cast("bigint").alias("total"),

@@ -109,10 +109,16 @@ def cost_per_delivery(
 
 
 def cost_per_delivery_overall(
-    spark: SparkSession, source: str | Tables, period: Period = DEFAULT_PERIOD, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    source: str | Tables,
+    period: Period = DEFAULT_PERIOD,
+    rules: Rules = DEFAULT_RULES,
+    stores: Sequence[int] | None = None,
 ) -> DataFrame:
-    """One row: stores, trips, total cost and the exact median store-month cost per delivery."""
+    """One row: stores, trips, total cost and the exact median store-month cost per delivery; of some stores or all."""
     rows = cost_per_delivery(spark, source, period, rules)
+    if stores:
+        rows = rows.where(F.col("store_id").isin(list(stores)))
     return rows.agg(
         F.count_distinct("store_id").cast("bigint").alias("stores"),
         F.coalesce(F.sum("trips"), F.lit(0)).cast("bigint").alias("trips"),

@@ -4,6 +4,8 @@ audience and delivery success."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -419,12 +421,24 @@ def delivery_counts_by_type(
 
 
 def delivery_kpis(
-    spark: SparkSession, source: str | Tables, period: Period = DEFAULT_PERIOD, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    source: str | Tables,
+    period: Period = DEFAULT_PERIOD,
+    rules: Rules = DEFAULT_RULES,
+    stores: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Per audience: total stops, median daily stops, busiest and quietest store and courier."""
-    counts = delivery_counts_by_type(spark, source, period, rules)
+    """Per audience: total stops, median daily stops, busiest and quietest store and courier; of some stores or all."""
+    t = as_tables(spark, source)
+    trips = t.trips.where(period.contains(F.col("created_at")))
+    if stores:
+        trips = trips.where(F.col("store_id").isin(list(stores)))
+    rows = trip_stops(t, trips).withColumn("audience", F.explode(F.array(F.lit("ALL"), audience(rules))))
+    # One row per store, courier and day; every figure below adds these up.
+    counts = rows.groupBy("audience", "store_id", "courier_name", F.to_date("trip_created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("stops")
+    )
     daily = (
-        counts.groupBy("audience", F.to_date("trip_created_at").alias("day"))
+        counts.groupBy("audience", "day")
         .agg(F.sum("stops").alias("n"))
         .groupBy("audience")
         .agg(F.sum("n").cast("bigint").alias("total_stops"), F.median("n").cast("double").alias("median_daily_stops"))

@@ -37,6 +37,25 @@ def _search(pattern: str) -> Column:
     return hit
 
 
+def _distinct_expenses(
+    t: Tables, period: Period, rules: Rules, stores: Sequence[int] | None, columns: Sequence[str]
+) -> DataFrame:
+    """One expense per (store, date, amount), the lowest id, with these three and ``columns``; nothing else is read."""
+    rows = t.expenses.where(
+        period.contains_date(F.col("expense_date"))
+        & F.col("cost_center").isNotNull()
+        & ~F.col("cost_center").isin(list(rules.vehicle_cost_centers))
+    )
+    if stores:
+        rows = rows.where(F.col("store_id").isin(list(stores)))
+    # A mergeable min_by, so even a group holding a large share of all rows is reduced map-side.
+    return (
+        rows.groupBy("store_id", "expense_date", "amount")
+        .agg(F.min_by(F.struct(*columns), F.col("expense_id")).alias("_k"))
+        .select("store_id", "expense_date", "amount", "_k.*")
+    )
+
+
 def expense_detail(
     spark: SparkSession,
     source: str | Tables,
@@ -51,22 +70,8 @@ def expense_detail(
     The lowest expense id survives; distinct expenses sharing store, date and
     amount merge, which is the intended behaviour of this report.
     """
-    t = as_tables(spark, source)
-    rows = t.expenses.where(
-        period.contains_date(F.col("expense_date"))
-        & F.col("cost_center").isNotNull()
-        & ~F.col("cost_center").isin(list(rules.vehicle_cost_centers))
-    )
-    # One row per (store, date, amount), the lowest id: a mergeable min_by,
-    # so even a group holding a large share of all rows is reduced map-side.
     others = [c for c in DETAIL_COLUMNS if c not in ("store_id", "expense_date", "amount")]
-    kept = (
-        rows.groupBy("store_id", "expense_date", "amount")
-        .agg(F.min_by(F.struct(*others), F.col("expense_id")).alias("_k"))
-        .select("store_id", "expense_date", "amount", "_k.*")
-    )
-    if stores:
-        kept = kept.where(F.col("store_id").isin(list(stores)))
+    kept = _distinct_expenses(as_tables(spark, source), period, rules, stores, others)
     if cost_centers:
         kept = kept.where(F.col("cost_center").isin(list(cost_centers)))
     if search:
@@ -93,15 +98,20 @@ def _gid(cols: list[str]) -> int:
 
 
 def expense_summary(
-    spark: SparkSession, source: str | Tables, period: Period = DEFAULT_PERIOD, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    source: str | Tables,
+    period: Period = DEFAULT_PERIOD,
+    rules: Rules = DEFAULT_RULES,
+    stores: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Expense totals, means and counts at the store, day, month, centre and combined grains.
+    """Expense totals, means and counts at the store, day, month, centre and combined grains, for some stores or all.
 
     All grains but one come from a single grouping-sets aggregate (one
     shuffle); the per-expense grain, the only one with a median, is its own
     aggregate so no other grain pays for exact percentiles.
     """
-    detail = expense_detail(spark, source, period, rules).select(
+    kept = _distinct_expenses(as_tables(spark, source), period, rules, stores, ["expense_id", "cost_center"])
+    detail = kept.select(
         "store_id",
         F.col("expense_date").alias("day"),
         month_start("expense_date").alias("month"),
@@ -147,10 +157,14 @@ def expense_summary(
 
 
 def expense_insights(
-    spark: SparkSession, source: str | Tables, period: Period = DEFAULT_PERIOD, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    source: str | Tables,
+    period: Period = DEFAULT_PERIOD,
+    rules: Rules = DEFAULT_RULES,
+    stores: Sequence[int] | None = None,
 ) -> DataFrame:
-    """One-row headline: totals, medians of store-month and store totals, costliest store, day and centre."""
-    detail = expense_detail(spark, source, period, rules)
+    """One-row headline: totals, medians of store-month and store totals, costliest store, day and centre; of some stores or all."""
+    detail = _distinct_expenses(as_tables(spark, source), period, rules, stores, ["cost_center"])
     head = detail.agg(
         money_sum("amount").alias("total"),
         F.avg(F.col("amount").cast("double")).alias("mean_amount"),

@@ -11,12 +11,14 @@ store's data spans enough distinct hours.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from depotlens.functions import week_of_year, weekday_mon1, whole_minutes
 from depotlens.operators.reshape import with_axis
-from depotlens.operators.stats import interpolated_quartiles, iqr_fence
+from depotlens.operators.stats import iqr_fence
 from depotlens.rules import DEFAULT_RULES, Rules
 from depotlens.sources import Tables, as_tables
 
@@ -89,23 +91,35 @@ def duration_rows(t: Tables, orders: DataFrame, rules: Rules = DEFAULT_RULES) ->
     return picking.unionByName(later)
 
 
-def hourly_gate(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per store and metric: whether counted rows span at least the minimum number of distinct hours."""
-    return rows.groupBy("store_id", "metric").agg(
-        (F.count_distinct(F.when(F.col("counted"), F.col("hour"))) >= rules.gate_min_hours).alias("gate")
-    )
+def by_metric() -> WindowSpec:
+    return Window.partitionBy("store_id", "metric")
+
+
+def minute_counts(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """How often each whole-minute value occurs per store, metric and cell (``axes``), and whether any such row is ``counted``.
+
+    Minutes repeat a lot, so this table hardly grows with the orders; fences and medians are taken from it.
+    """
+    return rows.groupBy("store_id", "metric", *axes, "value").agg(F.count(F.lit(1)).alias("cnt"), F.max("counted").alias("counted"))
+
+
+def enough_hours(rules: Rules) -> Column:
+    """Whether the counted rows of a store and metric span at least the minimum number of distinct hours."""
+    return F.size(F.collect_set(F.when(F.col("counted"), F.col("hour"))).over(by_metric())) >= rules.gate_min_hours
+
 
+def fenced(counts: DataFrame, rules: Rules = DEFAULT_RULES, gate: Column | None = None) -> DataFrame:
+    """Positive values of ``counts`` within the IQR fence of their store (only where ``gate`` holds, when given)."""
+    positive = F.when(F.col("value") > 0, F.col("value"))
+    quartiles = F.percentile(positive, [0.25, 0.75], F.col("cnt")).over(by_metric())
+    placed = counts.withColumn("gate", F.lit(True) if gate is None else gate).withColumn("_q", quartiles)
+    placed = iqr_fence(placed.withColumn("q1", F.col("_q")[0]).withColumn("q3", F.col("_q")[1]), rules.fence_k)
+    return placed.where((F.col("value") > 0) & (~F.col("gate") | F.col("value").between(F.col("lo"), F.col("hi"))))
 
-def fenced(rows: DataFrame, rules: Rules = DEFAULT_RULES, gate: DataFrame | None = None) -> DataFrame:
-    """Positive values kept by the per-store IQR fence (only where ``gate`` passes, when given)."""
-    positive = rows.where(F.col("value") > 0)
-    fence = iqr_fence(interpolated_quartiles(positive, ["store_id", "metric"], "value"), rules.fence_k)
-    kept = positive.join(fence, ["store_id", "metric"], "left")
-    inside = F.col("value").between(F.col("lo"), F.col("hi"))
-    if gate is not None:
-        kept = kept.join(gate, ["store_id", "metric"], "left")
-        inside = ~F.coalesce(F.col("gate"), F.lit(False)) | inside
-    return kept.where(inside)
+
+def median_of_counts() -> Column:
+    """Median of ``value``, each taken ``cnt`` times."""
+    return F.percentile("value", 0.5, F.col("cnt"))
 
 
 def _grid(spark: SparkSession, rules: Rules, axes: dict[str, list]) -> DataFrame:
@@ -148,8 +162,8 @@ def hourly_heatmap_durations(
     """Median picking, total and road minutes per store on the weekday-by-hour business grid."""
     t = as_tables(spark, source)
     rows = duration_rows(t, selected_orders(t, year, month, week, True, rules), rules)
-    kept = fenced(rows, rules, hourly_gate(rows, rules))
-    med = kept.groupBy("store_id", "metric", "weekday", "hour").agg(F.median("value").alias("median_min"))
+    kept = fenced(minute_counts(rows, ["weekday", "hour"]), rules, enough_hours(rules))
+    med = kept.groupBy("store_id", "metric", "weekday", "hour").agg(median_of_counts().alias("median_min"))
     h0, h1 = rules.business_hours
     grid = _grid(spark, rules, {"metric": list(METRICS), "weekday": list(range(1, 7)), "hour": list(range(h0, h1 + 1))})
     return grid.join(med, ["store_id", "metric", "weekday", "hour"], "left").select(
@@ -168,16 +182,12 @@ def hourly_detail(
     """Distinct orders and untrimmed median minutes per store, metric, date and hour behind the hourly maps."""
     t = as_tables(spark, source)
     orders = selected_orders(t, year, month, week, True, rules)
-    rows = duration_rows(t, orders, rules)
-    gate = hourly_gate(rows, rules)
     order_rows = orders.select(
         "order_id", "store_id", "created_at", "weekday", "hour", "month", F.lit("orders").alias("metric"),
-        F.lit(None).cast("bigint").alias("value"),
-    ).withColumn("gate", F.lit(False))
-    all_rows = rows.drop("counted").join(gate, ["store_id", "metric"], "left").unionByName(order_rows)
-    passes = F.coalesce(F.col("gate"), F.lit(False))
-    all_rows = all_rows.where(~passes | F.col("value").isNotNull())
-    cells = all_rows.groupBy(
+        F.lit(None).cast("bigint").alias("value"), F.lit(False).alias("counted"),
+    )
+    # Each cell is computed both ways; its store's gate, known once the cells are, picks one.
+    cells = duration_rows(t, orders, rules).unionByName(order_rows).groupBy(
         "store_id",
         "metric",
         F.to_date("created_at").alias("date"),
@@ -185,12 +195,15 @@ def hourly_detail(
         "weekday",
         "hour",
     ).agg(
-        F.count_distinct("order_id").cast("bigint").alias("orders"),
-        F.max(passes).alias("_g"),
+        F.count_distinct("order_id").alias("_all"),
+        F.count_distinct(F.when(F.col("value").isNotNull(), F.col("order_id"))).alias("_valued"),
         F.median("value").alias("_m"),
+        F.max("counted").alias("counted"),
     )
+    cells = cells.withColumn("_g", enough_hours(rules)).where(~F.col("_g") | (F.col("_valued") > 0))
     return cells.select(
-        "store_id", "metric", "date", "week", "weekday", "hour", "orders",
+        "store_id", "metric", "date", "week", "weekday", "hour",
+        F.when(F.col("_g"), F.col("_valued")).otherwise(F.col("_all")).cast("bigint").alias("orders"),
         F.when(F.col("_g"), F.col("_m")).cast("double").alias("median_min"),
     )
 
@@ -202,7 +215,8 @@ def monthly_heatmap(
     t = as_tables(spark, source)
     orders = selected_orders(t, year, None, None, False, rules)
     rows = duration_rows(t, orders, rules)
-    med = fenced(rows, rules).groupBy("store_id", "metric", "month", "weekday").agg(F.median("value").alias("value"))
+    kept = fenced(minute_counts(rows, ["month", "weekday"]), rules)
+    med = kept.groupBy("store_id", "metric", "month", "weekday").agg(median_of_counts().alias("value"))
     counts = (
         orders.groupBy("store_id", "month", "weekday")
         .agg(F.count_distinct("order_id").cast("double").alias("value"))
@@ -221,16 +235,17 @@ def monthly_detail(
     """Distinct orders and untrimmed median minutes per store, metric, month and weekday behind the monthly map."""
     t = as_tables(spark, source)
     rows = duration_rows(t, selected_orders(t, year, None, None, False, rules), rules)
-    known = rows.groupBy("store_id", "metric").agg(F.count("value").alias("_known"))
-    rows = rows.join(known, ["store_id", "metric"], "left")
-    has_values = F.col("_known") > 0
-    rows = rows.where(~has_values | (F.col("value") > 0))
+    positive = F.col("value") > 0
     cells = rows.groupBy("store_id", "metric", "month", "weekday").agg(
-        F.count_distinct("order_id").cast("bigint").alias("orders"),
-        F.max(has_values).alias("_h"),
-        F.median("value").alias("_m"),
+        F.count_distinct("order_id").alias("_all"),
+        F.count_distinct(F.when(positive, F.col("order_id"))).alias("_positive"),
+        F.median(F.when(positive, F.col("value"))).alias("_m"),
+        F.count("value").alias("_known"),
+    )
+    # A store without any value of a metric keeps its order counts, with median 0.
+    cells = cells.withColumn("_h", F.sum("_known").over(by_metric()) > 0).where(~F.col("_h") | (F.col("_positive") > 0))
+    return cells.select(
+        "store_id", "metric", "month", "weekday",
+        F.when(F.col("_h"), F.col("_positive")).otherwise(F.col("_all")).cast("bigint").alias("orders"),
+        F.when(F.col("_h"), F.col("_m")).otherwise(F.lit(0.0)).cast("double").alias("median_min"),
     )
-    median = F.when(F.col("_h"), F.col("_m")).otherwise(F.lit(0.0)).cast("double")
-    return cells.select("store_id", "metric", "month", "weekday", "orders", median.alias("median_min"))
-
-
