@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of the documents with their places in the training sequences."""
-    return packing.pack_documents(docs)
+    """Pieces of the documents, each with its text and its place in the training sequences."""
+    return packing.pack_texts(docs)
 
 
 STAGES = [

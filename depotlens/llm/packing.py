@@ -14,10 +14,10 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlens.llm.text import materialize, read, word_count
+from depotlens.llm.text import GAP, WORD, materialize, read, word_count
 
 SEQUENCE_WORDS = 2048
 # Pieces that one task packs together; the last few sequences of each such shard stay part-filled.
@@ -63,17 +63,17 @@ def _numbered(values: Iterable) -> list[int]:
 
 
 def pack(docs: DataFrame, capacity: int = SEQUENCE_WORDS) -> DataFrame:
-    """Place ``docs`` (``doc_id``, ``source``, ``size``, ``cluster``) into sequences of ``capacity`` words.
+    """Place ``docs`` (``doc_id``, ``source``, ``size``, ``cluster``, ``text_key``) into sequences of ``capacity`` words.
 
-    Returns a row per piece: ``doc_id``, ``piece`` (from 0), ``first_word``, ``n_words``, ``sequence``
-    and ``position`` in it. Every word of every document is in exactly one piece; documents without words
+    Returns a row per piece: ``doc_id``, ``piece`` (from 0), ``first_word``, ``n_words``, ``sequence``,
+    ``position`` in it and the document's ``text_key``. Every word of every document is in exactly one piece; documents without words
     have one empty piece. A source may have twice its average number of documents in a sequence, one
     at least: with fewer such lanes, a source that holds much of the corpus would leave sequences half empty. Pieces are dealt at random
     into shards of bounded size, so no task or group grows with the data.
     """
-    docs = materialize(docs.select("doc_id", "source", "size", "cluster"))
+    docs = materialize(docs.select("doc_id", "source", "size", "cluster", "text_key"))
     whole = F.floor(F.col("size") / capacity)
-    pieces = docs.select("doc_id", "source", "cluster", "size", F.explode(F.sequence(F.lit(0), whole.cast("int"))).alias("piece"))
+    pieces = docs.select("doc_id", "source", "cluster", "text_key", "size", F.explode(F.sequence(F.lit(0), whole.cast("int"))).alias("piece"))
     pieces = pieces.withColumn("n_words", F.least(F.lit(capacity), F.col("size") - F.col("piece") * capacity).cast("int"))
     pieces = pieces.where("n_words > 0 or size = 0")
     full = F.col("n_words") == capacity
@@ -86,7 +86,7 @@ def pack(docs: DataFrame, capacity: int = SEQUENCE_WORDS) -> DataFrame:
     random = F.xxhash64("doc_id", "piece", "cluster")
     small = pieces.where(~full).join(lanes, F.col("source").eqNullSafe(F.col("lane_source")))
     small = small.select(
-        "doc_id", "piece", "n_words", "cluster", F.pmod(random, F.lit(shards)).cast("int").alias("shard"),
+        "doc_id", "piece", "n_words", "cluster", "text_key", F.pmod(random, F.lit(shards)).cast("int").alias("shard"),
         F.xxhash64("source", F.pmod(F.xxhash64(random), "lanes")).alias("lane"),
     )
 
@@ -95,22 +95,40 @@ def pack(docs: DataFrame, capacity: int = SEQUENCE_WORDS) -> DataFrame:
         placed = best_fit(shard["n_words"].tolist(), _numbered(shard["lane"]), _numbered(shard["cluster"]), capacity)
         shard["sequence"] = [f"{s}-{n}" for s, n in zip(shard["shard"], placed, strict=True)]
         shard["position"] = shard.groupby("sequence").cumcount().astype("int32")
-        return shard[["doc_id", "piece", "n_words", "sequence", "position"]]
+        return shard[["doc_id", "piece", "n_words", "sequence", "position", "text_key"]]
 
     kind = dict(docs.dtypes)["doc_id"]
-    packed = small.groupBy("shard").applyInPandas(fill, f"doc_id {kind}, piece int, n_words int, sequence string, position int")
+    packed = small.groupBy("shard").applyInPandas(fill, f"doc_id {kind}, piece int, n_words int, sequence string, position int, text_key long")
     alone = pieces.where(full).select(
-        "doc_id", "piece", "n_words", F.concat_ws("-", F.lit("full"), "doc_id", "piece").alias("sequence"), F.lit(0).alias("position")
+        "doc_id", "piece", "n_words", F.concat_ws("-", F.lit("full"), "doc_id", "piece").alias("sequence"), F.lit(0).alias("position"), "text_key",
     )
-    return packed.union(alone).select("doc_id", "piece", (F.col("piece") * capacity).alias("first_word"), "n_words", "sequence", "position")
+    return packed.union(alone).select("doc_id", "piece", (F.col("piece") * capacity).alias("first_word"), "n_words", "sequence", "position", "text_key")
+
+
+def _text_key() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
 def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS) -> DataFrame:
     """Pack the texts of ``docs``; exact copies, whatever their ASCII case, form a cluster."""
     cluster = F.xxhash64(F.lower(F.coalesce("text", F.lit(""))))
-    return pack(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), cluster.alias("cluster")), capacity)
+    return pack(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), cluster.alias("cluster"), _text_key().alias("text_key")), capacity)
+
+
+def pack_texts(docs: DataFrame, capacity: int = SEQUENCE_WORDS) -> DataFrame:
+    """Pack the texts of ``docs`` and return each piece with its own ``text``, without the white space around it.
+
+    Texts are found by the hashes of id and text, so rows that share an id get the words of their own text.
+    """
+    # possessive, so that the length of a piece does not deepen the matcher's stack
+    piece = f"{WORD}+(?:{GAP}+{WORD}+){{0,{capacity - 1}}}+"
+    cut = docs.select(F.xxhash64("doc_id").alias("id_key"), _text_key().alias("text_key"), F.posexplode(F.regexp_extract_all("text", F.lit(piece), F.lit(0))).alias("piece", "text"))
+    texts = cut.groupBy("id_key", "text_key", "piece").agg(F.first("text").alias("text"))
+    packed = pack_documents(docs, capacity).withColumn("id_key", F.xxhash64("doc_id"))
+    found = packed.join(texts, ["id_key", "text_key", "piece"], "left")
+    return found.select("doc_id", "piece", "first_word", "n_words", "sequence", "position", F.coalesce("text", F.lit("")).alias("text"))
 
 
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents of a corpus, packed into sequences of 2048 words."""
-    return pack_documents(read(spark, folder, "documents"))
+    return pack_documents(read(spark, folder, "documents")).drop("text_key")

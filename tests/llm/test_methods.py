@@ -128,6 +128,18 @@ def test_best_fit_respects_room_and_conflicts():
     assert len(set(placed)) < 1.15 * math.ceil(sum(sizes) / 100)
 
 
+def test_pieces_carry_the_masked_text(spark):
+    long = "write to a@b.org or\tpay with 4111 1111 1111 1111\n" + " ".join(f"w{i}" for i in range(5000))
+    rows = [(1, long, "a"), (1, long, "a"), (1, "other text", "a"), (None, " no id ", "b"), (2, None, "b")]
+    docs = pii.mask(spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "length(text) n_chars"))
+    pieces = packing.pack_texts(docs).collect()
+    assert all(len(WORD.findall(p["text"])) == p["n_words"] for p in pieces)
+    first = [p["text"] for p in sorted(pieces, key=lambda p: p["piece"]) if p["doc_id"] == 1 and p["text"] != "other text"]
+    assert len(first) == 6 and first[0].startswith("write to [email] or\tpay with [card]\nw0 w1 ")
+    assert " ".join(first[::2]).split() == " ".join(first[1::2]).split() == ["write", "to", "[email]", "or", "pay", "with", "[card]", *long.split()[10:]]
+    assert sorted(p["text"] for p in pieces if p["doc_id"] != 1) == ["", "no id"]
+
+
 def test_segmented_records_come_back_whole(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "CHUNK_CHARS", 7)
     monkeypatch.setattr(warc, "SEGMENT_CHARS", 50)
