@@ -3,8 +3,9 @@
 Each page is parsed into a tree. Elements that are never part of an article (scripts, menus, forms,
 adverts, comment threads ...) are left out by tag, role, or class name. For the rest, the density of an
 element is its characters per tag, lowered by the share of them inside links. The element whose children
-have the largest total density holds the article; siblings of it and of its ancestors that are denser
-than the thinnest element on its path to the body belong to it as well.
+have the largest total density holds the article, except for its thin blocks of links; siblings of it and of
+its ancestors that are denser than the thinnest element on its path to the body belong to it as well. An
+<article> or <main> around it ends that path.
 """
 
 from __future__ import annotations
@@ -49,6 +50,8 @@ CLOSES = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select"}),
 }
+# Thin blocks beside the paragraphs of an article are lists of links or teasers if more of their text is linked.
+LINK_SHARE = 1 / 3
 HEAD_TAGS = {"head", "title", "meta", "link", "style", "script", "base", "noscript", "template"}
 PARAGRAPH_SCOPE = {"td", "th", "table", "button", "object"}
 
@@ -145,8 +148,33 @@ def _measure(root: Node) -> None:
         node.density = plain * math.log(max(ratio, 1.0)) / math.log(max(base, math.e)) if node.chars else 0.0
 
 
+def _wrap_loose(root: Node) -> None:
+    """Put text and inline elements that lie beside blocks into paragraphs of their own, as browsers do."""
+    for node in _in_order(root):
+        if all(x.tag in INLINE for x in node.children()):
+            continue
+        parts: list[Node | str] = []
+        run: Node | None = None
+        for part in node.parts:
+            if isinstance(part, Node) and not part.skipped and part.tag not in INLINE:
+                parts.append(part)
+                run = None
+            elif run is not None:
+                run.parts.append(part)
+            elif isinstance(part, Node) or part.strip():
+                run = Node("p")
+                run.parts.append(part)
+                parts.append(run)
+        node.parts = parts
+
+
 def _article(root: Node) -> list[Node]:
-    """The elements that hold the article, in page order."""
+    """The elements that hold the article, in page order.
+
+    An <article> or <main> around the densest element bounds the search; what belongs to the article is
+    decided by density within it as on any other page.
+    """
+    _wrap_loose(root)
     _measure(root)
     parents = {id(child): node for node in _in_order(root) for child in node.children()}
     holders = [n for n in _in_order(root) if n.tag not in INLINE and n.tag not in ("p", "li", "td", "th", "tr", "pre", "blockquote")]
@@ -154,11 +182,15 @@ def _article(root: Node) -> list[Node]:
     path = [best]
     while id(path[-1]) in parents:
         path.append(parents[id(path[-1])])
-    marked = [n for n in path if n.tag in ("article", "main")]
+    marked = [i for i, n in enumerate(path) if n.tag in ("article", "main")]
     if marked:
-        return marked[-1:]
+        path = path[: marked[-1] + 1]
     threshold = min(n.density for n in path)
-    kept = {id(best)}
+    inner = best.children()
+    if all(x.tag in INLINE for x in inner):
+        kept = {id(best)}
+    else:
+        kept = {id(x) for x in inner if x.density >= threshold or x.link_chars <= LINK_SHARE * x.chars}
     for node, parent in zip(path, path[1:], strict=False):
         around = parent.children()
         at = next(i for i, x in enumerate(around) if x is node)
@@ -166,12 +198,7 @@ def _article(root: Node) -> list[Node]:
         first, last = min([at, *dense]), max([at, *dense])
         while first and re.fullmatch("h[1-6]", around[first - 1].tag):  # the heading above belongs to what follows it
             first -= 1
-        if (first, last) != (at, at):
-            wanted = [x for i, x in enumerate(around) if first <= i <= last and (i == at or i in dense or x.tag[0] == "h")]
-            kept |= {id(x) for x in wanted if x is not node}
-    loose = any(isinstance(x, str) and x.strip() for x in root.parts)
-    if best is root or loose:
-        return [root]
+        kept |= {id(x) for i, x in enumerate(around) if first <= i <= last and i != at and (i in dense or x.tag[0] == "h")}
     return [n for n in _walk(root) if id(n) in kept]
 
 

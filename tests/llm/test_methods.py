@@ -91,6 +91,17 @@ def test_main_text_leaves_page_furniture_out():
     assert html_text.main_text(page) == "Title\nFirst & long enough paragraph of text.\nSecond paragraph, also long enough."
 
 
+@pytest.mark.parametrize("page", ["<main>%s</main>", "<article>%s</article>", "<div>%s</div>", "%s", "Loose words. <div>%s</div>"])
+def test_link_blocks_beside_the_article_are_left_out(page):
+    paragraph = "A paragraph of the article that is long enough to count as text, without any link in it."
+    story = f"<h1>Title</h1><p>{paragraph}</p><p>Short.</p><p>{paragraph}</p>"
+    links = "<ul><li><a href=a>Another story</a><li><a href=b>One more story</a></ul>"
+    teasers = "<div><div><h3><a href=a>Another story</a></h3><p>What it says.</p></div><div><h3><a href=b>One more</a></h3><p>Read it.</p></div></div>"
+    for body in (story + links, links + story, story + teasers, f"<div>{story}</div>{links}{teasers}"):
+        found = html_text.main_text(f"<body>{page % body}</body>").removeprefix("Loose words.\n")
+        assert found == f"Title\n{paragraph}\nShort.\n{paragraph}"
+
+
 def test_targets_equal_repeated_sharing(spark):
     sizes = [("a", 10), ("b", 1000), ("c", 500), ("d", 40), (None, 7)]
     found = {r["source"]: r["target"] for r in mixing.source_targets(spark.createDataFrame(sizes, "source string, source_size long")).collect()}
