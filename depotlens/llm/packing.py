@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import window as W
 
 from depotlens.llm.text import GAP, WORD, materialize, read, word_count
 
@@ -99,8 +100,10 @@ def pack(docs: DataFrame, capacity: int = SEQUENCE_WORDS) -> DataFrame:
 
     kind = dict(docs.dtypes)["doc_id"]
     packed = small.groupBy("shard").applyInPandas(fill, f"doc_id {kind}, piece int, n_words int, sequence string, position int, text_key long")
+    copy = F.row_number().over(W.Window.partitionBy("doc_id", "piece", "text_key").orderBy("source"))
+    name = F.concat_ws("-", F.lit("full"), "doc_id", "piece", F.lower(F.hex("text_key")), copy)  # repeated rows and ids have sequences of their own
     alone = pieces.where(full).select(
-        "doc_id", "piece", "n_words", F.concat_ws("-", F.lit("full"), "doc_id", "piece").alias("sequence"), F.lit(0).alias("position"), "text_key",
+        "doc_id", "piece", "n_words", name.alias("sequence"), F.lit(0).alias("position"), "text_key",
     )
     return packed.union(alone).select("doc_id", "piece", (F.col("piece") * capacity).alias("first_word"), "n_words", "sequence", "position", "text_key")
 

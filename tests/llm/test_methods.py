@@ -151,6 +151,16 @@ def test_pieces_carry_the_masked_text(spark):
     assert sorted(p["text"] for p in pieces if p["doc_id"] != 1) == ["", "no id"]
 
 
+def test_repeated_long_documents_get_sequences_of_their_own(spark):
+    rows = [(1, "a " * 70, "a")] * 3 + [(1, "b " * 70, "a"), (None, "c " * 70, "a"), (None, "d " * 70, "a")]
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), 32).collect()
+    words = Counter()
+    for p in pieces:
+        words[p["sequence"]] += p["n_words"]
+    assert max(words.values()) == 32 and sum(words.values()) == 6 * 70
+    assert len({(p["sequence"], p["position"]) for p in pieces}) == len(pieces) == 18
+
+
 def test_segmented_records_come_back_whole(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "CHUNK_CHARS", 7)
     monkeypatch.setattr(warc, "SEGMENT_CHARS", 50)
