@@ -15,7 +15,8 @@ from pyspark.sql import window as W
 
 from depotlens.llm.text import GAP, read
 
-SAMPLES = 16
+# The standard error of a likeness is at most 1 / (2 sqrt(SAMPLES)).
+SAMPLES = 64
 # Documents that are meant to be neighbours in one group of the id order.
 NEIGHBOURHOOD = 500
 UNIT = float(1 << 32)

@@ -72,7 +72,7 @@ def test_toxicity_on_held_out_labels(spark, data_root):
 def test_consistent_samples_estimate_generalised_jaccard(spark):
     random.seed(2)
     rows = [(i, " ".join(random.choices("abcdefghij", k=60))) for i in range(40)] + [(40, "a b"), (41, "a b")]
-    found = {r["doc_id"]: r for r in sampling.fingerprint_neighbours(spark.createDataFrame(rows, "doc_id long, text string"), 64).collect()}
+    found = {r["doc_id"]: r for r in sampling.fingerprint_neighbours(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[40]["fingerprint"] == found[41]["fingerprint"] and found[41]["near_next"] == 1
     texts, misses = dict(rows), []
     for i, value in texts.items():
@@ -82,6 +82,7 @@ def test_consistent_samples_estimate_generalised_jaccard(spark):
         a, b = Counter(WORD.findall(value)), Counter(WORD.findall(edited))
         misses.append(found[i]["near_edited"] - sum((a & b).values()) / sum((a | b).values()))
     assert abs(sum(misses) / len(misses)) < 0.03
+    assert len(found[0]["fingerprint"]) == 6 * 64 and max(map(abs, misses)) < 0.2
 
 
 def test_main_text_leaves_page_furniture_out():
