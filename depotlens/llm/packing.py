@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
 
+from depotlens.llm import simhash
 from depotlens.llm.text import GAP, WORD, materialize, read, word_count
 
 SEQUENCE_WORDS = 2048
@@ -113,9 +114,11 @@ def _text_key() -> Column:
 
 
 def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS) -> DataFrame:
-    """Pack the texts of ``docs``; exact copies, whatever their ASCII case, form a cluster."""
-    cluster = F.xxhash64(F.lower(F.coalesce("text", F.lit(""))))
-    return pack(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), cluster.alias("cluster"), _text_key().alias("text_key")), capacity)
+    """Pack the texts of ``docs``; near duplicates, as :mod:`depotlens.llm.simhash` groups them, form a cluster."""
+    row = F.struct("doc_id", "source", word_count(F.col("text")).alias("size"), _text_key().alias("text_key"))
+    prints = materialize(simhash.fingerprints(docs.select(row.alias("row"), "text"), "row").select(F.col("id").alias("row"), "fingerprint"))
+    groups = simhash.group_near_duplicates(prints).withColumnRenamed("group", "cluster")
+    return pack(prints.join(groups, "fingerprint").select("row.*", "cluster"), capacity)
 
 
 def pack_texts(docs: DataFrame, capacity: int = SEQUENCE_WORDS) -> DataFrame:

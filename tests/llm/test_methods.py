@@ -162,6 +162,13 @@ def test_repeated_long_documents_get_sequences_of_their_own(spark):
     assert len({(p["sequence"], p["position"]) for p in pieces}) == len(pieces) == 18
 
 
+def test_near_copies_do_not_share_a_sequence(spark):
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join([*words[: 50 * i], "other", *words[50 * i + 1 :]]), f"s{i}") for i in range(5)]
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len({p["sequence"] for p in pieces}) == len(pieces) == 5
+
+
 def test_segmented_records_come_back_whole(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "CHUNK_CHARS", 7)
     monkeypatch.setattr(warc, "SEGMENT_CHARS", 50)
