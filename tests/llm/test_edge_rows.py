@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
-from depotlens.llm import html_text, licences, mixing, packing, pii, quality, sampling, simhash, toxicity, warc
+from depotlens.llm import html_text, infilling, licences, mixing, packing, pii, quality, sampling, simhash, tokens, toxicity, warc
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, id string, size int, fingerprint int"
 LABELS = "doc_id long, quality int, toxic int"
@@ -29,6 +29,8 @@ JOBS = {
     "mix": mixing.source_mix,
     "quality": quality.document_quality,
     "personal data": pii.personal_data,
+    "fill in the middle": infilling.infilled_documents,
+    "tokens": tokens.document_tokens,
 }
 
 
