@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlens.llm.text import read
+from depotlens.llm.text import materialize, read
 
 TOKEN = re.compile(r"\w+")
 # Lengths of the word beginnings that can enter the lexicon; whole words count too and end in "$".
@@ -62,22 +62,26 @@ def maximal_segments(hits: list[tuple[int, float]], drift: float) -> list[tuple[
     """All maximal scoring segments (score, first word, last word) of a text, in linear time.
 
     ``hits`` are the positions and gains of the scoring words; every other word costs ``drift``.
-    Each stack entry keeps the running total before and after its segment. A new hit joins an
-    earlier segment when that began lower and everything between has been made up for.
+    Each stack entry keeps the running total before and after its segment, and the place of the last
+    entry that began lower. A new hit joins such an entry when everything between has been made up for.
     """
-    stack: list[tuple[float, float, int, int]] = []
+    stack: list[tuple[float, float, int, int, int]] = []
     total, last = 0.0, -1
     for at, gain in hits:
         total -= drift * (at - last - 1)
         before, total, first, last = total, total + gain, at, at
-        while stack:
-            below = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] < before), None)
-            if below is None or stack[below][1] >= total:
+        below = len(stack) - 1
+        while below >= 0:
+            if stack[below][0] >= before:
+                below = stack[below][4]
+            elif stack[below][1] >= total:
                 break
-            before, first = stack[below][0], stack[below][2]
-            del stack[below:]
-        stack.append((before, total, first, last))
-    return [(high - low, first, end) for low, high, first, end in stack]
+            else:
+                before, _, first, _, lower = stack[below]
+                del stack[below:]
+                below = lower
+        stack.append((before, total, first, last, below))
+    return [(high - low, first, end) for low, high, first, end, _ in stack]
 
 
 def _hits(text: str | None, lexicon: dict[str, float], heads: set[str]) -> tuple[int, list[tuple[int, float]]]:
@@ -140,9 +144,10 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     toxic labels the model has an empty lexicon and gives every text the same low score.
     """
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").distinct()
+    # at most max_rows ids go to every task, so only the sample's texts are shuffled, and once
+    rows = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct())
     lexicon = _lexicon(rows)
     if not lexicon:
         return ToxicityModel({})
