@@ -28,34 +28,42 @@ def _uniform(hashed: Column, upper: bool) -> Column:
     return (half + 0.5) / UNIT
 
 
-def weighted_sample(term: Column, weight: Column, number: int) -> Column:
-    """Rank of a term (a long) in sample ``number``, with the pick's identity in the lowest 24 bits.
+def weighted_sample(term: Column, log_weight: Column, number: int) -> Column:
+    """Rank of a term (a hash) in sample ``number``, with the pick's identity in the lowest 24 bits.
 
     The smallest value over a document's terms is its sample. With r, c ~ Gamma(2, 1) and b uniform, the
     weight is rounded down to t = floor(ln w / r + b) steps, and the term with the least
-    ln c - r (t - b + 1) wins; its identity is the term and its t.
+    ln c - r (t - b + 1) wins; its identity is the term and its t. A NULL weight gives a NULL rank.
     """
-    one, two, three = (F.xxhash64(term, F.lit(3 * number + i)) for i in range(3))
+    one, two, three = (F.xxhash64(term, F.lit(x)) for x in (2 * number, 2 * number + 1, -1 - number // 2))
     r = -F.log(_uniform(one, True) * _uniform(one, False))
     c = -F.log(_uniform(two, True) * _uniform(two, False))
-    b = _uniform(three, True)
-    steps = F.floor(F.log(weight) / r + b)
-    rank = F.log(c) - r * (steps - b + 1)
-    identity = F.xxhash64(term, steps).bitwiseAND(F.lit((1 << 24) - 1))
+    b = _uniform(three, number % 2 == 0)
+    steps = F.floor(log_weight / r + b)
+    # terms are hashes themselves, so a term and its steps are told apart by their exclusive or
+    identity = term.bitwiseXOR(steps).bitwiseAND(F.lit((1 << 24) - 1))
     # ranks lie between -2000 and 4; the long keeps their order to about a 10^-8th
-    return F.shiftleft(((rank + 2048) * float(1 << 27)).cast("long"), 24).bitwiseOR(identity)
+    return F.shiftleft(((F.log(c) - r * (steps - b + 1) + 2048) * float(1 << 27)).cast("long"), 24).bitwiseOR(identity)
 
 
-def signatures(terms: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
-    """Fingerprint of each group of ``terms``: ``keys``, ``term`` (long; NULL for none), one row per occurrence.
+def sample_terms(terms: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
+    """The lowest rank of each sample over each group of ``terms``: ``keys``, ``term`` (a distinct hash) and its ``weight``.
 
-    Returns ``keys`` and ``picks``, an array with the identity of each sample; a group without terms has
-    picks of -1, which are equal to each other and to no document's.
+    Returns ``keys`` and ``ranks``, an array that holds NULLs for a group without terms of positive weight.
     """
-    weighted = terms.groupBy(*keys, "term").agg(F.count("term").cast("double").alias("weight"))
-    best = weighted.groupBy(*keys).agg(*[F.min(weighted_sample(F.col("term"), F.col("weight"), i)).alias(f"s{i}") for i in range(samples)])
-    picks = [F.coalesce(F.col(f"s{i}").bitwiseAND(F.lit((1 << 24) - 1)), F.lit(-1)).cast("int") for i in range(samples)]
-    return best.select(*keys, F.array(*picks).alias("picks"))
+    logs = terms.select(*keys, "term", F.log("weight").alias("log_weight"))
+    best = logs.groupBy(*keys).agg(*[F.min(weighted_sample(F.col("term"), F.col("log_weight"), i)).alias(f"s{i}") for i in range(samples)])
+    return best.select(*keys, F.array(*[f"s{i}" for i in range(samples)]).alias("ranks"))
+
+
+def lower_ranks(one: Column, other: Column) -> Column:
+    """Ranks of two groups of terms together; either may be NULL."""
+    return F.coalesce(F.zip_with(one, other, lambda a, b: F.least(a, b)), one, other)
+
+
+def picks_of(ranks: Column) -> Column:
+    """Identity of each sample; -1 for texts without terms, which are like each other and like no other."""
+    return F.transform(ranks, lambda x: F.coalesce(x.bitwiseAND(F.lit((1 << 24) - 1)), F.lit(-1)).cast("int"))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -69,9 +77,8 @@ def as_text(picks: Column) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """Hashes of the words of ``text``, repeats included; one NULL for a text without words."""
-    words = F.filter(F.split(text, GAP), lambda w: w != "")
-    return F.when(F.size(words) > 0, F.transform(words, lambda w: F.xxhash64(w))).otherwise(F.array(F.lit(None).cast("long")))
+    """Hashes of the words of ``text``, repeats included; none for NULL."""
+    return F.coalesce(F.transform(F.filter(F.split(text, GAP), lambda w: w != ""), lambda w: F.xxhash64(w)), F.array().cast("array<long>"))
 
 
 def id_groups(docs: DataFrame, per_group: int = NEIGHBOURHOOD) -> tuple[Column, int]:
@@ -135,13 +142,18 @@ def fingerprint_neighbours(docs: DataFrame, samples: int = SAMPLES) -> DataFrame
     known = placed.where(~F.col("guest")).select(
         "part", "place", "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2(changed, 256).alias("edited_sha256")
     )
-    both = F.array(F.struct(F.lit(0).alias("kind"), F.col("text").alias("text")), F.struct(F.lit(1).alias("kind"), changed.alias("text")))
-    texts = placed.select("part", "place", F.explode(both).alias("of")).where("of.text is not null")
-    terms = texts.select("part", "place", "of.kind", F.explode(words_of(F.col("of.text"))).alias("term"))
-    picks = signatures(terms, ["part", "place", "kind"], samples)
-    pair = picks.groupBy("part", "place").agg(
-        F.max(F.when(F.col("kind") == 0, F.col("picks"))).alias("own"), F.max(F.when(F.col("kind") == 1, F.col("picks"))).alias("changed")
+    words = placed.select("part", "place", words_of(F.col("text")).alias("own"), words_of(changed).alias("changed"))
+    terms = words.select("part", "place", F.size("own").alias("n"), F.posexplode_outer(F.concat("own", "changed")).alias("at", "term"))
+    counts = terms.groupBy("part", "place", "term").agg(
+        F.count_if(F.col("at") < F.col("n")).alias("own"), F.count_if(F.col("at") >= F.col("n")).alias("changed")
     )
+    # most terms weigh the same in both texts: they are sampled once for the two
+    shared = F.array(F.struct(F.lit("both").alias("of"), F.col("own").alias("weight")))
+    apart = F.array(*[F.struct(F.lit(x).alias("of"), F.col(x).alias("weight")) for x in ("own", "changed")])
+    weighted = counts.select("part", "place", "term", F.inline(F.when(F.col("own") == F.col("changed"), shared).otherwise(apart)))
+    ranks = sample_terms(weighted.where("weight > 0 or term is null"), ["part", "place", "of"], samples)
+    pair = ranks.groupBy("part", "place").agg(*[F.max(F.when(F.col("of") == x, F.col("ranks"))).alias(x) for x in ("both", "own", "changed")])
+    pair = pair.select("part", "place", *[picks_of(lower_ranks(F.col("both"), F.col(x))).alias(x) for x in ("own", "changed")])
     pair = pair.withColumn("next", F.lead("own").over(W.Window.partitionBy("part").orderBy("place")))
     return known.join(pair, ["part", "place"]).select(
         "doc_id",
