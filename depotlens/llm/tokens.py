@@ -1,6 +1,6 @@
 """Token counts of whole texts, however long.
 
-Most texts are encoded in one go. A huge one is encoded in chunks that overlap, so that memory stays
+Most texts are taken whole; with a byte-level vocabulary each of their distinct words is encoded once. A huge one is encoded in chunks that overlap, so that memory stays
 bounded. Where two neighbouring chunks meet, their tokens are joined at a place that both of them leave
 between two words of the tokenizer. Splitting into words goes from left to right and looks only a few
 characters ahead: what the first chunk made of the text before such a place is final if enough text follows,
@@ -11,6 +11,7 @@ no such place, it is widened, at last to the whole of the first chunk.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,6 +28,10 @@ CHUNK = 1 << 16
 OVERLAP = 256
 # Characters after a word that can decide where it ends: the longest contraction has three.
 LOOKAHEAD = 4
+# Byte-level splitting always ends a word between a printable ASCII character and a space.
+WORD_END = re.compile(r"(?<=[!-~])(?= )")
+# Characters of the words whose counts a task remembers.
+REMEMBERED = 1 << 24
 
 
 @lru_cache(2)
@@ -73,6 +78,23 @@ def count_long(tokenizer, text: str, chunk: int = CHUNK, overlap: int = OVERLAP)
     return total + size - places[begin]
 
 
+def ends_words_at_spaces(tokenizer) -> bool:
+    """Whether :data:`WORD_END` holds for a tokenizer, so that the words between can be encoded one by one."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    split, special = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    plain = isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space and tokenizer.normalizer is None
+    return plain and not any(" " in x.content or x.lstrip or x.rstrip for x in special)
+
+
+def count_short(tokenizer, texts: list[str], known: dict[str, int], by_word: bool) -> list[int]:
+    """Number of tokens of each text; ``known`` keeps the counts of the words met so far."""
+    words = [WORD_END.split(t) if by_word else [t] for t in texts]
+    new = list(set().union(*words).difference(known))
+    known.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+    return [sum(map(known.__getitem__, w)) for w in words]
+
+
 def count_tokens(docs: DataFrame, vocabulary: str, text_col: str = "text", name: str = "n_tokens") -> DataFrame:
     """``docs`` with the number of tokens of each text, without begin or end tokens, in column ``name`` (long).
 
@@ -82,20 +104,17 @@ def count_tokens(docs: DataFrame, vocabulary: str, text_col: str = "text", name:
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = load(vocabulary)
+        tokenizer, known, chars = load(vocabulary), {}, 0
+        by_word = ends_words_at_spaces(tokenizer)
         for texts in batches:
-            sizes, waiting, chars = [0] * len(texts), [], 0
-            for i, text in enumerate(texts):
-                if text and len(text) > CHUNK:
-                    sizes[i] = count_long(tokenizer, text)
-                elif text:
-                    waiting.append(i)
-                    chars += len(text)
-                if waiting and (chars > 16 * CHUNK or i == len(texts) - 1):
-                    encoded = tokenizer.encode_batch_fast([texts.iloc[k] for k in waiting], add_special_tokens=False)
-                    for k, x in zip(waiting, encoded, strict=True):
-                        sizes[k] = len(x)
-                    waiting, chars = [], 0
+            sizes, values = [], texts.fillna("").tolist()
+            for at in range(0, len(values), 256):
+                part = values[at : at + 256]
+                short = iter(count_short(tokenizer, [t for t in part if len(t) <= CHUNK], known, by_word))
+                sizes.extend(next(short) if len(t) <= CHUNK else count_long(tokenizer, t) for t in part)
+                chars += sum(map(len, part))
+                if chars > REMEMBERED:
+                    known, chars = {}, 0
             yield pd.Series(sizes, dtype="int64")
 
     return docs.withColumn(name, count(F.col(text_col)))

@@ -78,6 +78,8 @@ def test_chunked_counts_equal_counts_of_the_whole_text(vocabulary):
         whole = len(tokenizer.encode(text, add_special_tokens=False))
         for chunk, overlap in ((20, 5), (50, 30), (200, 20)):
             assert tokens.count_long(tokenizer, text, chunk, overlap) == whole, (text, chunk)
+        assert tokens.ends_words_at_spaces(tokenizer)
+        assert tokens.count_short(tokenizer, [text, "", text], {}, True) == [whole, 0, whole], text
 
 
 def test_overlaps_widen_over_words_without_an_end(vocabulary):
