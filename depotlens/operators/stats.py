@@ -158,3 +158,19 @@ def exact_median_global(df: DataFrame, value: str) -> DataFrame:
         return F.max(F.when((F.col("_first") <= F.col(pos)) & (F.col(pos) <= F.col("_pos")), F.col("_v")))
 
     return ranked.agg(((at("_lo") + at("_hi")) / 2).alias("median"))
+
+
+def running_total_before(df: DataFrame, value: str, tie: str) -> DataFrame:
+    """``df`` with ``before``: the sum of ``value`` over all rows ahead of each, by falling value, then rising ``tie``.
+
+    The value range is cut into order-preserving buckets. Their sums, a few thousand rows at most, give what
+    lies ahead of each bucket; only the rows within a bucket are sorted. NULL values are not allowed.
+    """
+    keys = ["_k1", "_k2", "_k3"]
+    placed = df.select("*", *_order_buckets(F.col(value).cast("double")))
+    sums = placed.groupBy(*keys).agg(F.sum(value).alias("_sum"))
+    above = Window.orderBy(*[F.desc(k) for k in keys]).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = sums.select(*keys, F.coalesce(F.sum("_sum").over(above), F.lit(0)).alias("_ahead"))
+    inside = Window.partitionBy(*keys).orderBy(F.desc(value), tie).rowsBetween(Window.unboundedPreceding, -1)
+    found = placed.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0))).join(ahead, keys)
+    return found.withColumn("before", F.col("_ahead") + F.col("_inside")).drop(*keys, "_ahead", "_inside")

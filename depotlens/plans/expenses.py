@@ -203,3 +203,21 @@ def expense_insights(
         "top_day",
         "top_center",
     ])
+
+
+def payables_aging(spark: SparkSession, source: str | Tables, as_of: str = "2026-01-01") -> DataFrame:
+    """Open payables per store by how long they are overdue on a date, over all cost centres."""
+    t = as_tables(spark, source)
+    day = F.lit(as_of).cast("date")
+    unpaid = F.col("paid_at").isNull() | (F.col("paid_at") >= F.lit(as_of).cast("timestamp_ntz"))
+    days = F.date_diff(day, F.to_date("due_at"))
+    bucket = F.when(days <= 0, "NOT_DUE").when(days <= 30, "1-30").when(days <= 60, "31-60").when(days <= 90, "61-90").otherwise("OVER_90")
+    return (
+        t.expenses.where((F.col("expense_date") < day) & unpaid)
+        .groupBy("store_id", bucket.alias("bucket"))
+        .agg(
+            F.count(F.lit(1)).alias("payables"),
+            F.sum("amount").cast("decimal(18,2)").alias("amount"),
+            F.min(F.to_date("due_at")).alias("oldest_due"),
+        )
+    )

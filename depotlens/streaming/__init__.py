@@ -1,6 +1,8 @@
 """Structured Streaming jobs over the telematics feed: clean ingest with a
-quarantine, the latest position per device, and idle-engine sessions."""
+quarantine, the latest position per device, idle-engine sessions, and alerts for
+unplugged trackers."""
 
+from depotlens.streaming.alerts import unplugged_alerts_stream
 from depotlens.streaming.pings import idle_sessions_stream, latest_positions_stream, ping_ingest, ping_quarantine
 
-__all__ = ["idle_sessions_stream", "latest_positions_stream", "ping_ingest", "ping_quarantine"]
+__all__ = ["idle_sessions_stream", "latest_positions_stream", "ping_ingest", "ping_quarantine", "unplugged_alerts_stream"]
