@@ -37,7 +37,7 @@ def _search(pattern: str) -> Column:
     return hit
 
 
-def _distinct_expenses(
+def distinct_expenses(
     t: Tables, period: Period, rules: Rules, stores: Sequence[int] | None, columns: Sequence[str]
 ) -> DataFrame:
     """One expense per (store, date, amount), the lowest id, with these three and ``columns``; nothing else is read."""
@@ -71,7 +71,7 @@ def expense_detail(
     amount merge, which is the intended behaviour of this report.
     """
     others = [c for c in DETAIL_COLUMNS if c not in ("store_id", "expense_date", "amount")]
-    kept = _distinct_expenses(as_tables(spark, source), period, rules, stores, others)
+    kept = distinct_expenses(as_tables(spark, source), period, rules, stores, others)
     if cost_centers:
         kept = kept.where(F.col("cost_center").isin(list(cost_centers)))
     if search:
@@ -110,7 +110,7 @@ def expense_summary(
     shuffle); the per-expense grain, the only one with a median, is its own
     aggregate so no other grain pays for exact percentiles.
     """
-    kept = _distinct_expenses(as_tables(spark, source), period, rules, stores, ["expense_id", "cost_center"])
+    kept = distinct_expenses(as_tables(spark, source), period, rules, stores, ["expense_id", "cost_center"])
     detail = kept.select(
         "store_id",
         F.col("expense_date").alias("day"),
@@ -164,7 +164,7 @@ def expense_insights(
     stores: Sequence[int] | None = None,
 ) -> DataFrame:
     """One-row headline: totals, medians of store-month and store totals, costliest store, day and centre; of some stores or all."""
-    detail = _distinct_expenses(as_tables(spark, source), period, rules, stores, ["cost_center"])
+    detail = distinct_expenses(as_tables(spark, source), period, rules, stores, ["cost_center"])
     head = detail.agg(
         money_sum("amount").alias("total"),
         F.avg(F.col("amount").cast("double")).alias("mean_amount"),
