@@ -1,7 +1,8 @@
 """Main text of web pages by composite text density.
 
-Each page is parsed into a tree. Elements that are never part of an article (scripts, menus, forms,
-adverts, comment threads ...) are left out by tag, role, or class name. For the rest, the density of an
+Each page is parsed into a tree. Elements that are never part of an article (scripts, menus, headers,
+comment threads ...) are left out by tag, role, or class name, and so are forms, sidebars, adverts and
+the like, unless one of them holds most of the page's text and so must be wrapped around the article. For the rest, the density of an
 element is its characters per tag, lowered by the share of them inside links. The element whose children
 have the largest total density holds the article, except for its thin blocks of links; siblings of it and of
 its ancestors that are denser than the thinnest element on its path to the body belong to it as well. An
@@ -29,15 +30,19 @@ INLINE = {
 # Elements that are no article text whatever their density.
 SKIPPED_TAGS = {
     "head", "title", "script", "style", "noscript", "template", "iframe", "object", "svg", "canvas", "audio", "video", "map",
-    "nav", "menu", "header", "footer", "aside", "form", "button", "select", "textarea", "dialog", "datalist", "fieldset",
+    "nav", "menu", "header", "footer", "aside", "button", "select", "textarea", "dialog", "datalist", "fieldset",
 }
 SKIPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "form"}
 SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notices?|alert"
     r"|popup|modal|newsletter|subscribe|signup|login|nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|sidebar|side-bar|widget"
-    r"|header|masthead|footer|comments?|disqus|replies|respond|share|sharing|social|related|recommended|toolbar|skip)(?:$|[\s_-])",
+    r"|header|masthead|footer|share|sharing|social|related|recommended|toolbar|skip)(?:$|[\s_-])",
     re.I,
 )
+# Reader comments can be longer than the article, so their names decide; "no-comments" says that there are none.
+COMMENT_NAMES = re.compile(r"(?:^|(?<!\bno)(?<!\bhas)(?<!\bwith)[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.I)
+# An element with more than this share of the page's unlinked text is left out by tag or role only.
+WRAPPER_SHARE = 0.5
 # Class names that mark the article itself, even beside one of the names above.
 ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|post|entry|story|main)(?:$|[\s_-])", re.I)
 # What an opening tag closes when it is still open: the tag's own kind, up to the nearest container.
@@ -57,12 +62,12 @@ PARAGRAPH_SCOPE = {"td", "th", "table", "button", "object"}
 
 
 class Node:
-    """An element: its own tag, whether it is skipped, and its texts and child elements in page order."""
+    """An element: its own tag, whether it is skipped, for certain or not, and its texts and child elements in page order."""
 
-    __slots__ = ("tag", "skipped", "parts", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "skipped", "certain", "parts", "chars", "tags", "link_chars", "link_tags", "density")
 
-    def __init__(self, tag: str, skipped: bool = False):
-        self.tag, self.skipped, self.parts = tag, skipped, []
+    def __init__(self, tag: str, skipped: bool = False, certain: bool = False):
+        self.tag, self.skipped, self.certain, self.parts = tag, skipped or certain, certain, []
 
     def children(self) -> list[Node]:
         return [x for x in self.parts if isinstance(x, Node) and not x.skipped]
@@ -98,7 +103,7 @@ class TreeBuilder(HTMLParser):
             self._close(*CLOSES[tag])
         elif tag not in INLINE:
             self._close({"p"}, PARAGRAPH_SCOPE)
-        node = Node(tag, _skipped(tag, dict(attrs)))
+        node = Node(tag, *_skipped(tag, dict(attrs)))
         self.open[-1].parts.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -114,12 +119,31 @@ class TreeBuilder(HTMLParser):
         self.open[-1].parts.append(data)
 
 
-def _skipped(tag: str, given: dict[str, str | None]) -> bool:
-    """Whether an element is never part of an article, by its tag, role or names."""
+def _skipped(tag: str, given: dict[str, str | None]) -> tuple[bool, bool]:
+    """Whether an element looks like no part of an article, and whether that is certain, by its tag, role or names."""
     if tag in SKIPPED_TAGS or (given.get("role") or "").lower() in SKIPPED_ROLES or "hidden" in given:
-        return True
+        return True, True
     names = f"{given.get('class') or ''} {given.get('id') or ''}".strip()
-    return bool(SKIPPED_NAMES.search(names)) and tag not in ("article", "main") and not ARTICLE_NAMES.fullmatch(names)
+    if tag in ("article", "main") or ARTICLE_NAMES.fullmatch(names):
+        return False, False
+    return tag == "form" or bool(SKIPPED_NAMES.search(names)), bool(COMMENT_NAMES.search(names))
+
+
+def _keep_wrappers(root: Node) -> None:
+    """Take elements back in that were skipped without certainty but hold most of the page's unlinked text.
+
+    An <article> or <main> elsewhere tells that the text is there, however short.
+    """
+    order = [root]
+    for node in order:
+        order.extend(x for x in node.parts if isinstance(x, Node) and not x.certain and x.tag != "a")
+    for node in reversed(order):
+        inner = (x.chars for x in node.parts if isinstance(x, Node) and not x.certain and x.tag != "a")
+        node.chars = sum(len(x.strip()) for x in node.parts if isinstance(x, str)) + sum(inner)
+        inner = (x.tags for x in node.parts if isinstance(x, Node) and not x.certain and x.tag != "a")
+        node.tags = (node.tag in ("article", "main")) + sum(inner)
+    for node in order:
+        node.skipped = node.skipped and (node.chars <= WRAPPER_SHARE * root.chars or node.tags < root.tags)
 
 
 def _in_order(root: Node) -> list[Node]:
@@ -174,6 +198,7 @@ def _article(root: Node) -> list[Node]:
     An <article> or <main> around the densest element bounds the search; what belongs to the article is
     decided by density within it as on any other page.
     """
+    _keep_wrappers(root)
     _wrap_loose(root)
     _measure(root)
     parents = {id(child): node for node in _in_order(root) for child in node.children()}
@@ -241,7 +266,8 @@ def main_text(html: str | None) -> str:
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """``pages`` with a column ``text``: the main text of each page's whole markup.
 
-    NULL or empty markup gives an empty text; unclosed and stray tags are repaired as browsers do.
+    NULL or empty markup gives an empty text; unclosed and stray tags are repaired as browsers do. Every
+    <header> is left out, also one inside the article, with the title it may hold.
     """
 
     @F.pandas_udf("string")

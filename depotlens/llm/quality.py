@@ -136,9 +136,10 @@ def base_failed() -> Column:
 def judge(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
     """Counts, divergence and verdict of every document of ``docs`` (``doc_id``, ``text``, ``lang``).
 
-    ``divergence`` is the mean distance of both histograms from the nearest language, so a missing or
-    wrong ``lang`` does no harm; it is NULL for documents under :data:`MIN_JUDGED_WORDS` words and where the
-    corpus has no reference, and then does not count against the document. NULL texts have no words.
+    ``divergence`` is the mean distance of both histograms from the nearest language of those with a
+    reference, so confusing two of them does no harm. It is NULL for documents under
+    :data:`MIN_JUDGED_WORDS` words and for those whose ``lang`` has no reference, and then does not count
+    against the document; a missing ``lang`` is taken for one of the languages with a reference. NULL texts have no words.
     """
     profiles = materialize(profile(docs))
     references = language_references(profiles)
@@ -150,7 +151,8 @@ def judge(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
         return pd.Series(np.min(far, axis=0) / 2 if far else np.full(len(shares), np.nan))
 
     judged = profiles.withColumn("divergence", F.nanvl(divergence("histogram"), F.lit(None)))
-    judged = judged.withColumn("divergence", F.when(F.col("n_words") >= MIN_JUDGED_WORDS, F.col("divergence")))
+    known = F.col("lang").isNull() | F.col("lang").isin(*references)
+    judged = judged.withColumn("divergence", F.when((F.col("n_words") >= MIN_JUDGED_WORDS) & known, F.col("divergence")))
     judged = judged.withColumn("base_failed", base_failed())
     usual = F.coalesce(F.col("divergence") <= max_distance + CHANCE / F.sqrt("n_words"), F.lit(True))
     return judged.select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & usual).alias("kept"), "divergence")

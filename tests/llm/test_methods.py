@@ -103,6 +103,39 @@ def test_link_blocks_beside_the_article_are_left_out(page):
         assert found == f"Title\n{paragraph}\nShort.\n{paragraph}"
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ['<div class="container right-sidebar">%s</div>', '<div class="elementor-widget elementor-widget-text-editor">%s</div>',
+     '<div class="entry-content no-comments">%s</div>', '<form id="aspnetForm">%s</form>'],
+)
+def test_wrappers_around_the_article_are_kept_whatever_their_name(wrapper):
+    paragraph = "A paragraph of the article that is long enough to count as text, without any link in it."
+    body = wrapper % f"<h1>Title</h1><p>{paragraph}</p><p>{paragraph}</p>"
+    rest = f"<div class='sidebar'><p>Subscribe to our letter.</p></div><div class='comments'>{f'<p>{paragraph}</p>' * 9}</div><form><p>Your name</p></form>"
+    assert html_text.main_text(f"<body>{body}{rest}</body>") == f"Title\n{paragraph}\n{paragraph}"
+
+
+def test_sources_come_near_their_targets_by_exchange(spark):
+    random.seed(6)
+    rows = [(i, f"s{i % 9}", random.choice([random.randint(1, 30), random.randint(200, 2000)])) for i in range(200)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, size long")).collect()
+    assert len(mixed) == len(rows) and max(r["copies"] for r in mixed) <= 3
+    for source in {r["source"] for r in mixed}:
+        own = [r for r in mixed if r["source"] == source]
+        assert sum(r["copies"] * r["size"] for r in own) == pytest.approx(own[0]["target"], rel=0.02), source
+
+
+def test_sound_prose_in_a_language_without_a_reference_is_kept(spark):
+    # made-up word salads; only the first language has common words to be known by
+    random.seed(8)
+    prose = [" ".join(random.choices("the of and to in a house river walks slowly over old stones".split(), k=90)) for _ in range(30)]
+    other = " ".join(random.choices("дом река идёт медленно старый камень вода свет утро город".split(), k=90))
+    rows = [*((i, x, "en") for i, x in enumerate(prose)), (90, other, "ru"), (91, other, "en")]
+    found = {r["doc_id"]: r for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert found[90]["kept"] and found[90]["divergence"] is None
+    assert not found[91]["kept"] and all(found[i]["divergence"] < 0.2 for i in range(30))
+
+
 def test_targets_equal_repeated_sharing(spark):
     sizes = [("a", 10), ("b", 1000), ("c", 500), ("d", 40), (None, 7)]
     found = {r["source"]: r["target"] for r in mixing.source_targets(spark.createDataFrame(sizes, "source string, source_size long")).collect()}
