@@ -20,6 +20,8 @@ WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
 # Classes of the ranking; only the one in which a source meets its target is sorted.
 RANK_CLASSES = 4096
+# Rounds in which a source may exchange documents to meet its target.
+EXCHANGES = 2
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
@@ -48,7 +50,7 @@ def mix(docs: DataFrame, priority: Column | None = None, weights: tuple[int, ...
 
     Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``. ``priority``
     (positive, default 1) multiplies a document's odds of being in the drawn part. The words taken from a
-    source come as near its target as one document can bring them. Documents without words are taken as often
+    source come as near its target as a few documents, taken in, left out or exchanged, can bring them. Documents without words are taken as often
     as others; NULL sources form a source of their own; repeated rows are documents of their own.
     """
     docs = materialize(docs.select("doc_id", "source", "size", (priority if priority is not None else F.lit(1.0)).alias("priority")))
@@ -76,17 +78,55 @@ def mix(docs: DataFrame, priority: Column | None = None, weights: tuple[int, ...
     clear = placed.where(~at_edge).withColumn("drawn", F.coalesce((F.col("part") > 0) & (F.col("class") < F.col("edge")), F.lit(False)))
     chosen = materialize(clear.unionByName(close))
 
-    # the gap that is left is closed by the document whose size is nearest to it
-    gaps = chosen.where("part > 0").groupBy("source").agg((F.first("wanted") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("gap"))
-    gaps = gaps.withColumnRenamed("source", "_source")
-    spare = chosen.where("part > 0 and not drawn and size > 0").join(gaps, F.col("source").eqNullSafe(F.col("_source")))
-    miss = F.abs(F.col("size") - F.col("gap"))
-    last = spare.where(miss < F.col("gap")).groupBy("_source").agg(F.min(F.struct(miss, "rank", "doc_id", "size")).alias("last"))
-    last = last.select("_source", F.col("last.doc_id").alias("_id"), F.col("last.size").alias("_size"))
-    final = chosen.join(last, F.col("source").eqNullSafe(F.col("_source")), "left")
-    filler = F.coalesce(F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("size") == F.col("_size")), F.lit(False))
-    copies = F.floor("rate") + (F.col("drawn") | filler).cast("int")
-    return final.select("doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies"))
+    # the gap that is left is closed by exchanging documents
+    for _ in range(EXCHANGES):
+        chosen = materialize(_exchange(chosen))
+    copies = F.floor("rate") + F.col("drawn").cast("int")
+    return chosen.select("doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies"))
+
+
+def _exchange(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``drawn`` changed for up to two documents per source: one that enters and one that leaves."""
+    able = F.col("part") > 0
+    gaps = docs.where(able).groupBy("source").agg((F.first("wanted") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("gap"))
+    best = _best_exchange(docs.where(able & (F.col("size") > 0)).select("source", "size", "drawn").distinct(), gaps)
+    result = docs
+    for change, drawn, rank in (("enter", False, F.col("rank")), ("leave", True, -F.col("rank"))):
+        moved = best.select(F.col("source").alias("_source"), F.col(change).alias("_size"))
+        same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")) & (F.col("drawn") == F.lit(drawn))
+        first = docs.where(able).join(moved, same).groupBy("_source", "_size").agg(F.min(F.struct(rank, "doc_id")).alias("_first"))
+        first = first.select("_source", "_size", F.col("_first.doc_id").alias("_id"), F.lit(True).alias(change))
+        result = result.join(first, same & F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_source", "_size", "_id")
+    drawn = (F.col("drawn") | F.col("enter").isNotNull()) & F.col("leave").isNull()
+    return result.withColumn("drawn", drawn).drop("enter", "leave")
+
+
+def _best_exchange(sizes: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Sizes ``enter`` and ``leave`` (0: none) of the exchange that brings each ``source`` nearest to its target.
+
+    ``sizes`` has the distinct ``source``, ``size`` and ``drawn``, ``gaps`` the words that each source lacks.
+    A source with many documents is no burden, as sizes repeat. In the order of sizes, the drawn document to
+    give for one that enters lies right below or above the size that would close the gap. Sources that no
+    exchange brings nearer have no row.
+    """
+    nothing = F.lit(None).cast("long")
+    none = gaps.select("source", F.lit(0).cast("long").alias("size"))
+    given = sizes.where("drawn").select("source", "size").union(none).select("source", F.col("size").cast("double").alias("at"), F.col("size").alias("leave"), nothing.alias("enter"))
+    lacking = gaps.withColumnRenamed("source", "_source")
+    taken = sizes.where("not drawn").select("source", "size").union(none).join(lacking, F.col("source").eqNullSafe(F.col("_source")))
+    taken = taken.select("source", (F.col("size") - F.col("gap")).alias("at"), nothing.alias("leave"), F.col("size").alias("enter"))
+    line = W.Window.partitionBy("source").orderBy("at", "leave")
+    both = given.union(taken).select(
+        "source",
+        "at",
+        "enter",
+        F.last("leave", ignorenulls=True).over(line.rowsBetween(W.Window.unboundedPreceding, 0)).alias("below"),
+        F.first("leave", ignorenulls=True).over(line.rowsBetween(0, W.Window.unboundedFollowing)).alias("above"),
+    )
+    pairs = both.where("enter is not null").select("source", "at", "enter", F.explode(F.array("below", "above")).alias("leave")).where("leave is not null")
+    nearest = pairs.groupBy("source").agg(F.min(F.struct(F.abs(F.col("at") - F.col("leave")).alias("miss"), "leave", "enter")).alias("best"))
+    found = nearest.join(lacking, F.col("source").eqNullSafe(F.col("_source"))).where(F.col("best.miss") < F.abs("gap"))
+    return found.select("source", "best.enter", "best.leave")
 
 
 def sized(docs: DataFrame) -> DataFrame:
