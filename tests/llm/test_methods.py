@@ -205,6 +205,7 @@ def test_near_copies_do_not_share_a_sequence(spark):
 def test_segmented_records_come_back_whole(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "CHUNK_CHARS", 7)
     monkeypatch.setattr(warc, "SEGMENT_CHARS", 50)
+    monkeypatch.setattr(warc, "BATCH_BYTES", 200)
     pages = {i: f"<p>{'é\r\n\r\nWARC/1.1 ' * i}" for i in range(20)}
     frame = spark.createDataFrame(list(pages.items()), "page_id long, html string").selectExpr("page_id", "'u' url", "html")
     for r in warc.archive_pages(frame, str(tmp_path / "warc")).collect():
@@ -224,8 +225,46 @@ def test_personal_data_in_usual_and_loose_forms(spark):
     }
 
 
-def test_licence_notices_are_told_from_talk_of_licences(spark, data_root):
-    model = licences.train(licences.sample_paragraphs(text.read(spark, f"{data_root}/sf0.001", "documents")))
-    lines = {"Released under the MIT License.": "mit", "Licensed under CC BY-NC 4.0.": "cc-by-nc", "He lost his driving license.": "unknown", "": "unknown"}
-    found = licences.classify(spark.createDataFrame([(x,) for x in lines], "paragraph string"), model).collect()
-    assert {r["paragraph"]: r["family"] for r in found} == lines
+@pytest.fixture(scope="module")
+def licence_model(spark, data_root):
+    return licences.train(licences.sample_paragraphs(text.read(spark, f"{data_root}/sf0.001", "documents")))
+
+
+# Texts made up for the test, with the families that they grant.
+LICENCE_TEXTS = {
+    "Released under the MIT License.": {"mit"},
+    "Licensed under CC BY-NC 4.0.": {"cc-by-nc"},
+    "He lost his driving license.": set(),
+    "": set(),
+    "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": {"gpl"},
+    "Eclipse Public License - v 2.0": {"eclipse"},
+    "ISC License": {"isc"},
+    "Boost Software License - Version 1.0 - August 17th, 2003": {"boost"},
+    "CC0 1.0 Universal": {"cc0"},
+    "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR\nIMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY.": {"mit"},
+    "This work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License.": {"cc-by-nc"},
+    "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU Lesser General\n# Public License.": {"lgpl"},
+    "// SPDX-License-Identifier: GPL-2.0-only\n#include <x.h>": {"gpl"},
+    "All rights reserved. Use of this source code is governed by a BSD-style license.": {"bsd", "proprietary"},
+    "This is not released under the MIT License.": set(),
+    "This is not\nreleased under the MIT License.": set(),
+    "The code is no longer licensed under the GNU GPL.": set(),
+}
+
+
+def test_licence_notices_are_told_from_denials_and_talk_of_licences(spark, licence_model):
+    docs = spark.createDataFrame(list(enumerate(LICENCE_TEXTS)), "doc_id long, text string")
+    found: dict[int, set[str]] = {i: set() for i in range(len(LICENCE_TEXTS))}
+    for row in licences.scan(docs, licence_model).collect():
+        found[row["doc_id"]].add(row["family"])
+    assert dict(zip(LICENCE_TEXTS, found.values(), strict=True)) == LICENCE_TEXTS
+
+
+def test_every_licence_sentence_holds_a_cue():
+    assert all(re.search(licences.CUE, x) for family, x in licences.training_sentences() if family != licences.UNKNOWN)
+
+
+def test_threshold_keeps_the_share_of_confirmed_notices(spark):
+    rows = [("mit", 0.95)] * 9 + [("unknown", 0.93)] + [("unknown", 0.7)] * 5 + [("mit", 0.6)] * 5
+    assert licences.threshold(spark.createDataFrame(rows, "family string, probability double")) == 0.92
+    assert licences.threshold(spark.createDataFrame([], "family string, probability double")) == licences.MIN_PROBABILITY
