@@ -9,8 +9,10 @@ other records are revisits that refer to it.
 from __future__ import annotations
 
 import gzip
+import io
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +26,10 @@ from depotlens.session import scratch_dir
 CHUNK_CHARS = 16_384
 SEGMENT_CHARS = 262_144
 RECORDS_PER_FILE = 4_000
+# Bytes of record blocks that a reading task gathers before it passes them on.
+BATCH_BYTES = 16 << 20
 END = "\r\n"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HEX_DIGITS, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 RECORD = (
     "record_id string, record_type string, uri string, digest string, refers_to string, "
@@ -83,6 +88,7 @@ def write_archives(payloads: DataFrame, path: str) -> None:
         ("WARC-Date", F.lit("2000-01-01T00:00:00Z")),
         ("WARC-Target-URI", F.regexp_replace("uri", r"[\r\n]", "")),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
+        ("WARC-Profile", F.when(F.col("again"), F.lit(SAME_PAYLOAD))),
         ("WARC-Refers-To", F.when(F.col("again"), named(F.col("stored")))),
         ("WARC-Segment-Number", F.when(count > 1, F.col("place") + 1)),
         ("WARC-Segment-Origin-ID", F.when(later, named(F.col("id")))),
@@ -94,35 +100,48 @@ def write_archives(payloads: DataFrame, path: str) -> None:
     writer.text(path)
 
 
-def parse_records(data: bytes) -> Iterator[tuple]:
-    """The records of one archive, as rows of :data:`RECORD`; their blocks are found by length."""
-    at = 0
-    while (at := data.find(b"WARC/", at)) >= 0:
-        body = data.index(b"\r\n\r\n", at) + 4
-        lines = data[at:body].decode("utf-8", "replace").split(END)[1:]
-        fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines if x)}
-        at = body + int(fields["content-length"])
+def parse_records(archive: BinaryIO) -> Iterator[tuple]:
+    """The records of one archive, as rows of :data:`RECORD`, read one by one; their blocks are found by length."""
+    while line := archive.readline():
+        if not line.startswith(b"WARC/"):
+            continue  # the blank lines between records
+        fields = {}
+        while (line := archive.readline()).strip():
+            key, _, value = line.decode("utf-8", "replace").partition(":")
+            fields[key.strip().lower()] = value.strip()
         name = {k: fields[k].strip("<>") for k in ("warc-record-id", "warc-refers-to", "warc-segment-origin-id") if k in fields}
         yield (
             name["warc-record-id"], fields["warc-type"], fields.get("warc-target-uri"),
             fields.get("warc-payload-digest", "").removeprefix("sha1:") or None, name.get("warc-refers-to"),
             name.get("warc-segment-origin-id", name["warc-record-id"]), int(fields.get("warc-segment-number", 0)),
-            int(fields["warc-segment-total-length"]) if "warc-segment-total-length" in fields else None, data[body:at],
+            int(fields["warc-segment-total-length"]) if "warc-segment-total-length" in fields else None,
+            archive.read(int(fields["content-length"])),
         )
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of all WARC files under ``path``, gzipped or not; columns of :data:`RECORD`.
 
-    Records that are not cut have segment number 0.
+    Records that are not cut have segment number 0. A task holds one packed archive and a few records at a time.
     """
 
     def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [x.split()[0] for x in RECORD.split(", ")]
+
+        def frame(rows: list[tuple]) -> pd.DataFrame:
+            return pd.DataFrame(rows, columns=columns).astype({"total_length": "Int64", "segment": "int32"})
+
         for batch in batches:
             for content in batch["content"]:
-                data = gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
-                yield pd.DataFrame(list(parse_records(data)), columns=columns).astype({"total_length": "Int64", "segment": "int32"})
+                packed = io.BytesIO(content)
+                rows, size = [], 0
+                for row in parse_records(gzip.GzipFile(fileobj=packed) if content[:2] == b"\x1f\x8b" else packed):
+                    rows.append(row)
+                    size += len(row[-1])
+                    if size >= BATCH_BYTES:
+                        yield frame(rows)
+                        rows, size = [], 0
+                yield frame(rows)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInPandas(parsed, RECORD)
 
