@@ -3,6 +3,6 @@ quarantine, the latest position per device, idle-engine sessions, and alerts for
 unplugged trackers."""
 
 from depotlens.streaming.alerts import unplugged_alerts_stream
-from depotlens.streaming.pings import idle_sessions_stream, latest_positions_stream, ping_ingest, ping_quarantine
+from depotlens.streaming.pings import idle_sessions_stream, latest_positions_stream, ping_ingest, ping_quarantine, settled_idle_runs
 
-__all__ = ["idle_sessions_stream", "latest_positions_stream", "ping_ingest", "ping_quarantine", "unplugged_alerts_stream"]
+__all__ = ["idle_sessions_stream", "latest_positions_stream", "ping_ingest", "ping_quarantine", "settled_idle_runs", "unplugged_alerts_stream"]
