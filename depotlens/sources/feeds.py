@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from depotlens.rules import Period
+from depotlens.sources.tables import schema_of
+
+SNAPSHOT = (
+    "device_id string, last_location struct<latitude: double, longitude: double, speed: double, "
+    "ignition_on: boolean, is_plugged: boolean, time: bigint>"
+)
 
 
 def read_data_pages(spark: SparkSession, path: str, item_schema: StructType) -> DataFrame:
@@ -29,6 +35,41 @@ def read_json_array(spark: SparkSession, path: str, item_schema: StructType) ->
     return spark.read.schema(item_schema).option("multiLine", True).json(path)
 
 
+def positions_of(snapshots: DataFrame) -> DataFrame:
+    """Position reports, with the columns of ``tracker_pings``, from snapshots of each device's last location.
+
+    Times are epoch seconds, read as UTC. Snapshots tell neither plate, driver nor time of receipt; these are NULL. Devices that have not been
+    located, and lines that are no snapshot, give no row. Works on batch and streaming frames.
+    """
+    place = F.col("last_location")
+    known = {
+        "device_id": F.col("device_id"),
+        "captured_at": F.timestamp_seconds(place["time"]).cast("timestamp_ntz"),
+        "latitude": place["latitude"],
+        "longitude": place["longitude"],
+        "speed_kmh": place["speed"],
+        "ignition_on": place["ignition_on"],
+        "is_plugged": place["is_plugged"],
+    }
+    columns = [known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema_of("tracker_pings").fields]
+    return snapshots.where(F.col("device_id").isNotNull() & place["time"].isNotNull()).select(*columns)
+
+
+def read_positions(spark: SparkSession, path: str) -> DataFrame:
+    """Position reports from all snapshot files (one JSON object a line) under ``path``."""
+    return positions_of(spark.read.schema(SNAPSHOT).json(path))
+
+
+def land_positions(spark: SparkSession, path: str, table: str, checkpoint: str) -> None:
+    """Append the position reports of snapshot files that are new under ``path`` to the Parquet table ``table``.
+
+    ``checkpoint`` holds the progress: each file is read once, also after a stop.
+    """
+    snapshots = spark.readStream.schema(SNAPSHOT).option("maxFileAge", "36500d").json(path)
+    writer = positions_of(snapshots).writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start(table).awaitTermination()
+
+
 def read_tracker_reports(
     spark: SparkSession,
     path: str,

@@ -6,10 +6,13 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from depotlens.rules import Period
-from depotlens.sources.feeds import read_data_pages, read_json_array, read_tracker_reports
+from depotlens.plans.fleet import last_ping_per_device
+from depotlens.sources.feeds import land_positions, read_data_pages, read_json_array, read_positions, read_tracker_reports
+from depotlens.streaming import latest_positions_stream
 
 VEHICLE = StructType(
     [
@@ -42,3 +45,34 @@ def test_tracker_reports_drop_bad_days_and_no_spending_rows(spark, tmp_path):
     assert sorted((r.day, r.plate) for r in rows) == [(dt.date(2024, 7, 3), "ABC1234"), (dt.date(2024, 8, 1), "ABC1234")]
     with pytest.raises(ValueError):
         read_tracker_reports(spark, str(tmp_path / "r"), Period(), required=["cost"])
+
+
+def test_snapshots_give_the_positions_of_the_ping_table(spark, tmp_path, data_root):
+    pings = spark.read.parquet(f"{data_root}/sf0.001/tracker_pings.parquet").where("latitude is not null and longitude is not null")
+    seconds = F.unix_seconds(F.col("captured_at").cast("timestamp")).alias("time")
+    place = F.struct("latitude", "longitude", F.col("speed_kmh").alias("speed"), "ignition_on", "is_plugged", seconds)
+    pings.select("device_id", place.alias("last_location")).repartition(3).write.json(str(tmp_path / "snapshots"))
+    columns = ["device_id", "captured_at"]
+    expected = sorted(tuple(r) for r in last_ping_per_device(pings).select(*columns).collect())
+    landed = read_positions(spark, str(tmp_path / "snapshots"))
+    assert landed.count() == pings.count()
+    assert sorted(tuple(r) for r in last_ping_per_device(landed).select(*columns).collect()) == expected
+
+
+def test_new_snapshot_files_are_landed_once(spark, tmp_path):
+    # Made-up snapshots: two reports, a device never located, and a broken line.
+    source, table = tmp_path / "snapshots", tmp_path / "feed" / "tracker_pings.parquet"
+    source.mkdir()
+
+    def snapshot(second: int) -> str:
+        place = {"latitude": 1.5, "longitude": 2.5, "speed": 0.0, "ignition_on": True, "is_plugged": True, "time": second}
+        return json.dumps({"device_id": "a", "last_location": place})
+
+    (source / "1.json").write_text("\n".join([snapshot(60), json.dumps({"device_id": "b"}), "{broken"]))
+    for name, count in ((None, 1), ("2.json", 2), (None, 2)):
+        if name:
+            (source / name).write_text(snapshot(90))
+        land_positions(spark, str(source), str(table), str(tmp_path / "progress"))
+        assert spark.read.parquet(str(table)).count() == count
+    latest = latest_positions_stream(spark, str(tmp_path / "feed"), str(tmp_path / "latest")).collect()
+    assert [(r.device_id, r.captured_at, r.latitude) for r in latest] == [("a", dt.datetime(1970, 1, 1, 0, 1, 30), 1.5)]
