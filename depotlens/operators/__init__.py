@@ -2,6 +2,6 @@
 
 ``stats``: exact positional quantiles read off value counts, tile quartiles,
 interpolated fences. ``reshape``: dense grids, shares, year-over-year change,
-top and bottom k. ``matching``: the mention join that finds normalised terms
-inside normalised free text.
+top and bottom k. ``matching``: joins of names that differ by typing errors, and of terms
+to the free texts that mention them. ``ranges``: joins of moments to time spans, and sessions.
 """

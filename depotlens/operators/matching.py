@@ -1,4 +1,6 @@
-"""Mention join: which terms occur inside which texts, as an equi-join.
+"""Joins of texts by what they contain or nearly equal, as equi-joins.
+
+Mention join: which terms occur inside which texts.
 
 A nested-loop ``contains`` join costs texts x terms. Instead every text is
 cut into its substrings of the lengths that terms have, and those are
@@ -9,7 +11,7 @@ proportion to the texts, and no side has to fit in memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -34,3 +36,29 @@ def mention_join(texts: DataFrame, text_col: str, terms: DataFrame, term_col: st
 def _piece(text_col: str, length: int):
     """The substring of ``length`` characters at a place, NULL where the text ends before."""
     return lambda at: F.when(at + length - 1 <= F.length(text_col), F.substring(F.col(text_col), at, F.lit(length)))
+
+
+def near_texts(left: DataFrame, right: DataFrame, column: str, match: str, max_distance: int) -> DataFrame:
+    """Pairs of distinct texts (``column`` of ``left``, ``match`` of ``right``) at most ``max_distance`` edits apart, with ``distance``.
+
+    An edit inserts, deletes or replaces one character. Texts that near share a text that is left when up to
+    ``max_distance`` characters are taken out of each; they meet on its hash, and their distance is then measured.
+    The number of hashes per text grows with its length to the power of ``max_distance``: meant for names, not notes.
+    """
+
+    def hashed(texts: DataFrame, name: str) -> DataFrame:
+        kept = F.array(name)
+        for _ in range(max_distance):
+            shorter = F.flatten(F.transform(kept, _without_one))
+            kept = F.array_distinct(F.concat(kept, shorter))
+        return texts.select(name).distinct().select(name, F.explode(F.array_distinct(F.transform(kept, lambda t: F.xxhash64(t)))).alias("_left_over"))
+
+    distance = F.levenshtein(column, match)
+    pairs = hashed(left, column).join(hashed(right, match), "_left_over").select(column, match).distinct()
+    return pairs.withColumn("distance", distance.cast("bigint")).where(F.col("distance") <= max_distance)
+
+
+def _without_one(text: Column) -> Column:
+    """All texts that are left when one character is taken out."""
+    places = F.filter(F.sequence(F.lit(0), F.length(text)), lambda i: i > 0)
+    return F.transform(places, lambda i: F.concat(F.substr(text, F.lit(1), i - 1), F.substr(text, i + 1)))

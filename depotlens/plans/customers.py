@@ -1,11 +1,12 @@
-"""What delivering to each customer costs beside what the customer buys."""
+"""What delivering to each customer costs beside what it buys, and which customers unregistered buyers may be."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.functions import month_start, starts_with_ci
+from depotlens.operators.matching import near_texts
 from depotlens.plans.costs import cost_per_delivery
 from depotlens.rules import DEFAULT_PERIOD, DEFAULT_RULES, Period, Rules
 from depotlens.sources import Tables, as_tables
@@ -55,3 +56,29 @@ def customer_cost_to_serve(
         "delivery_cost",
         F.when(bought > 0, 100 * F.col("delivery_cost") / bought.cast("double")).alias("cost_pct"),
     )
+
+
+def clean_name(name: str) -> Column:
+    """A typed name in upper case with single blanks, without the note that it was sold over the counter."""
+    return F.regexp_replace(F.trim(F.regexp_replace(F.upper(name), r"\s+", " ")), r" *- BALCAO\z", "")
+
+
+def unknown_buyers(spark: SparkSession, source: str | Tables, max_distance: int = 1) -> DataFrame:
+    """Buyers without a registered customer, each with the customer whose name is at most ``max_distance`` typing errors away.
+
+    Of several customers equally near, the one with the most stops is proposed; ``candidates`` tells how many there are.
+    """
+    stops = as_tables(spark, source).stops
+    buyers = stops.where("party_id is null").groupBy(clean_name("buyer_name").alias("buyer")).agg(F.count(F.lit(1)).alias("stops")).where("buyer <> ''")
+    named = stops.where("party_id is not null").groupBy("party_id", "party_name").agg(F.count(F.lit(1)).alias("n"))
+    sizes = named.groupBy("party_id").agg(F.sum("n").alias("party_stops"))
+    names = named.where("party_name is not null").select("party_id", clean_name("party_name").alias("name")).distinct().join(sizes, "party_id")
+
+    near = near_texts(buyers, names, "buyer", "name", max_distance)
+    # only the nearest names of a buyer count
+    nearest = near.groupBy("buyer").agg(F.min("distance").alias("distance"))
+    parties = near.join(nearest, ["buyer", "distance"]).join(names, "name").select("buyer", "distance", "party_id", "party_stops").distinct()
+    proposed = parties.groupBy("buyer", "distance").agg(
+        F.count(F.lit(1)).alias("candidates"), F.min_by("party_id", F.struct(-F.col("party_stops"), F.col("party_id"))).alias("party_id")
+    )
+    return buyers.join(proposed, "buyer", "left").select("buyer", "stops", "party_id", "distance", F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"))

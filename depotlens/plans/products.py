@@ -85,3 +85,29 @@ def product_abc_xyz(
         F.when(F.col("variation") <= XYZ_LIMITS[0], "X").when(F.col("variation") <= XYZ_LIMITS[1], "Y").otherwise("Z").alias("xyz"),
         F.when(is_blank("abc_class"), "SEM_CURVA").otherwise(F.trim("abc_class")).alias("keyed_class"),
     )
+
+
+def stocking_candidates(
+    spark: SparkSession, source: str | Tables, period: Period = DEFAULT_PERIOD, rules: Rules = DEFAULT_RULES, min_months: int = 3
+) -> DataFrame:
+    """Products that a store bought in for single orders in at least ``min_months`` months, beside its orders served from the shelf."""
+    t = as_tables(spark, source)
+    orders = t.sales_orders.where(period.contains(F.col("created_at")) & (F.col("status") == rules.closed_status))
+    lines = t.purchase_order_lines.select("order_id", F.col("order_store_id").alias("store_id"), "product_id", "quantity")
+    # one row per order and product first, so that a product on very many lines is reduced before it is shuffled
+    bought = lines.groupBy(*ORDER, "product_id").agg(F.sum("quantity").alias("quantity")).join(orders.select(*ORDER, "created_at"), ORDER)
+    monthly = bought.groupBy("store_id", "product_id", month_start("created_at").alias("month")).agg(
+        F.count_distinct("order_id").alias("orders"), F.sum("quantity").alias("quantity")
+    )
+    often = monthly.groupBy("store_id", "product_id").agg(
+        F.sum("orders").alias("tied_orders"), F.count(F.lit(1)).alias("tied_months"), F.sum("quantity").cast("decimal(18,2)").alias("tied_quantity")
+    )
+    often = often.where(F.col("tied_months") >= min_months).join(t.products.select("product_id", "available"), "product_id")
+
+    from_stock = [o for o in rules.sale_operations if o != rules.future_sale_operation]
+    untied = orders.where(F.col("operation_id").isin(from_stock)).select(*ORDER).join(lines.select(*ORDER), ORDER, "left_anti")
+    sold = t.sales_order_items.select(*ORDER, "product_id").join(often.select("store_id", "product_id"), ["store_id", "product_id"], "left_semi")
+    shelf = sold.join(untied, ORDER, "left_semi").distinct().groupBy("store_id", "product_id").agg(F.count(F.lit(1)).alias("shelf_orders"))
+    return often.join(shelf, ["store_id", "product_id"], "left").select(
+        "store_id", "product_id", "tied_orders", "tied_months", "tied_quantity", F.coalesce("shelf_orders", F.lit(0)).cast("bigint").alias("shelf_orders"), "available"
+    )
