@@ -78,9 +78,9 @@ def predict_arrivals(rows: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(rows).withColumn("predicted_min", waited + road).select(*rows.columns, "predicted_min")
 
 
-def model_folder(t: Tables) -> str:
+def model_folder(t: Tables, kind: str = "arrival") -> str:
     """Where the model of a source is kept unless the caller names another folder."""
-    return scratch_dir(t.spark, f"arrival/{hashlib.sha1(str(t.root).encode()).hexdigest()[:12]}")
+    return scratch_dir(t.spark, f"{kind}/{hashlib.sha1(str(t.root).encode()).hexdigest()[:12]}")
 
 
 def delivery_eta_model(
