@@ -19,9 +19,11 @@ from depotlens.rules import Period
 from depotlens.sources.tables import schema_of
 
 SNAPSHOT = (
-    "device_id string, last_location struct<latitude: double, longitude: double, speed: double, "
-    "ignition_on: boolean, is_plugged: boolean, time: bigint>"
+    "device_id string, received_at timestamp_ntz, last_location struct<latitude: double, longitude: double, speed: double, "
+    "ignition_on: boolean, is_plugged: boolean, time: bigint>, unreadable string"
 )
+# Vehicles as the provider's listing pages name them.
+LISTED_VEHICLE = "vehicle_id bigint, plate string, device_id string, groups array<struct<name: string>>"
 
 
 def read_data_pages(spark: SparkSession, path: str, item_schema: StructType) -> DataFrame:
@@ -35,16 +37,28 @@ def read_json_array(spark: SparkSession, path: str, item_schema: StructType) ->
     return spark.read.schema(item_schema).option("multiLine", True).json(path)
 
 
-def positions_of(snapshots: DataFrame) -> DataFrame:
+def listed_vehicles(spark: SparkSession, path: str) -> DataFrame:
+    """Vehicles on the listing pages under ``path``, with the columns of ``vehicles``; what pages do not tell is NULL."""
+    pages = read_data_pages(spark, path, StructType.fromDDL(LISTED_VEHICLE))
+    known = {"device_id": F.col("device_id"), "groups": F.col("groups.name")}
+    schema = schema_of("vehicles")
+    tracker = F.struct(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema["tracker"].dataType.fields])
+    columns = {"vehicle_id": F.col("vehicle_id"), "plate": F.col("plate"), "tracker": tracker}
+    return pages.select(*[columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def positions_of(snapshots: DataFrame, zone: str = "UTC") -> DataFrame:
     """Position reports, with the columns of ``tracker_pings``, from snapshots of each device's last location.
 
-    Times are epoch seconds, read as UTC. Snapshots tell neither plate, driver nor time of receipt; these are NULL. Devices that have not been
-    located, and lines that are no snapshot, give no row. Works on batch and streaming frames.
+    Times are epoch seconds and become local times of ``zone``. Snapshots tell neither plate nor driver; these are NULL. Devices that have
+    not been located, and lines that cannot be read, give no row. Works on batch and streaming frames.
     """
     place = F.col("last_location")
+    at = F.convert_timezone(F.lit("UTC"), F.lit(zone), F.timestamp_seconds(place["time"]).cast("timestamp_ntz"))
     known = {
         "device_id": F.col("device_id"),
-        "captured_at": F.timestamp_seconds(place["time"]).cast("timestamp_ntz"),
+        "received_at": F.col("received_at"),
+        "captured_at": at,
         "latitude": place["latitude"],
         "longitude": place["longitude"],
         "speed_kmh": place["speed"],
@@ -52,22 +66,29 @@ def positions_of(snapshots: DataFrame) -> DataFrame:
         "is_plugged": place["is_plugged"],
     }
     columns = [known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema_of("tracker_pings").fields]
-    return snapshots.where(F.col("device_id").isNotNull() & place["time"].isNotNull()).select(*columns)
+    return snapshots.where(F.col("unreadable").isNull() & F.col("device_id").isNotNull() & place["time"].isNotNull()).select(*columns)
 
 
-def read_positions(spark: SparkSession, path: str) -> DataFrame:
+def read_positions(spark: SparkSession, path: str, zone: str = "UTC") -> DataFrame:
     """Position reports from all snapshot files (one JSON object a line) under ``path``."""
-    return positions_of(spark.read.schema(SNAPSHOT).json(path))
+    return positions_of(spark.read.schema(SNAPSHOT).option("columnNameOfCorruptRecord", "unreadable").json(path), zone)
 
 
-def land_positions(spark: SparkSession, path: str, table: str, checkpoint: str) -> None:
+def land_positions(spark: SparkSession, path: str, table: str, checkpoint: str, zone: str = "UTC", unreadable: str | None = None) -> None:
     """Append the position reports of snapshot files that are new under ``path`` to the Parquet table ``table``.
 
-    ``checkpoint`` holds the progress: each file is read once, also after a stop.
+    Lines that cannot be read are added to the JSON files under ``unreadable``, if given. ``checkpoint`` holds
+    the progress: each file is read once, also after a stop.
     """
-    snapshots = spark.readStream.schema(SNAPSHOT).option("maxFileAge", "36500d").json(path)
-    writer = positions_of(snapshots).writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start(table).awaitTermination()
+    reader = spark.readStream.schema(SNAPSHOT).option("maxFileAge", "36500d").option("columnNameOfCorruptRecord", "unreadable")
+
+    def append(rows: DataFrame, form: str, target: str, progress: str) -> None:
+        writer = rows.writeStream.format(form).option("checkpointLocation", progress)
+        writer.trigger(availableNow=True).start(target).awaitTermination()
+
+    append(positions_of(reader.json(path), zone), "parquet", table, checkpoint)
+    if unreadable:
+        append(reader.json(path).where("unreadable is not null").select("unreadable", "device_id"), "json", unreadable, f"{checkpoint}-unreadable")
 
 
 def read_tracker_reports(

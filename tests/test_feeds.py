@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from depotlens.rules import Period
-from depotlens.plans.fleet import last_ping_per_device
+from depotlens.plans.fleet import landed_fleet_positions, last_ping_per_device
 from depotlens.sources.feeds import land_positions, read_data_pages, read_json_array, read_positions, read_tracker_reports
 from depotlens.streaming import latest_positions_stream
 
@@ -76,3 +76,25 @@ def test_new_snapshot_files_are_landed_once(spark, tmp_path):
         assert spark.read.parquet(str(table)).count() == count
     latest = latest_positions_stream(spark, str(tmp_path / "feed"), str(tmp_path / "latest")).collect()
     assert [(r.device_id, r.captured_at, r.latitude) for r in latest] == [("a", dt.datetime(1970, 1, 1, 0, 1, 30), 1.5)]
+
+
+def test_board_from_landed_files_takes_up_new_snapshots(spark, tmp_path):
+    # Made-up listing page and snapshots, one of them broken.
+    for name in ("listing", "snapshots"):
+        (tmp_path / name).mkdir()
+    vehicles = [{"vehicle_id": 1, "plate": "AAA", "device_id": "a", "groups": [{"name": "1 - Centro"}]}, {"vehicle_id": 2, "device_id": "b"}, {"vehicle_id": 3, "device_id": "c"}]
+    (tmp_path / "listing" / "1.json").write_text(json.dumps({"data": vehicles}, indent=1))
+
+    def land(name: str, *lines: str) -> dict:
+        (tmp_path / "snapshots" / name).write_text("\n".join(lines))
+        board = landed_fleet_positions(spark, str(tmp_path / "listing"), str(tmp_path / "snapshots"), str(tmp_path / "board"))
+        return {r["vehicle_id"]: (r["group_name"], r["latitude"], r["captured_at"].isoformat()) for r in board.collect()}
+
+    def snapshot(device: str, time: int, **place: float) -> str:
+        return json.dumps({"device_id": device, "last_location": {"time": time, "longitude": 1.0} | place})
+
+    first = land("1.json", snapshot("a", 1_700_000_000, latitude=2.0), '{"device_id": "a", "last_loc', snapshot("b", 1_700_000_000))
+    assert first == {1: ("1 - Centro", 2.0, "2023-11-14T19:13:20")}
+    second = land("2.json", snapshot("a", 1_600_000_000, latitude=3.0), snapshot("b", 1_700_000_060, latitude=4.0))
+    assert second == first | {2: (None, 4.0, "2023-11-14T19:14:20")}
+    assert [r["unreadable"] for r in spark.read.json(str(tmp_path / "board" / "unreadable")).collect()] == ['{"device_id": "a", "last_loc']
