Shuffle position reports once in vehicle_logbook

Symptom: vehicle_logbook moved several times more data between tasks than it read, and read the position reports twice.
Evidence: The plan had 37 exchanges: copies, sessions and the links over midnight were each dealt out anew, and the drives were computed again for the join with trips.
Fix: One shuffle by device and day now serves the removal of copies, the runs and their kilometres; only one row per run and day goes on to be linked over midnight and matched with trips, in a single join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 909 -> 367 s, shuffle 4.39 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.47 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 975 -> 537 MB; at 6 GB of input CPU 3741 -> 1042 s, shuffle 27.71 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 2.80 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 846 -> 604 MB; with hot keys, at 1 GB of input CPU 875 -> 428 s, shuffle 4.48 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.47 GB, longest task 13 -> 22 s, peak JVM execution memory of a task 975 -> 537 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,20 +44,13 @@ def with_previous(rows: DataFrame, key: str, at: str, tie: str) -> DataFrame:
     return found.withColumn("previous", F.coalesce("previous", "_before")).drop("_month", "_before")
 
 
-def with_session_start(rows: DataFrame, key: str, at: str, gap_s: int) -> DataFrame:
-    """``rows`` with ``day`` and ``started_at``: the first moment of the row's session.
+def with_session_start(rows: DataFrame, keys: Sequence[str], at: str, until: str, gap_s: int) -> DataFrame:
+    """``rows`` with ``started_at``: the first moment of the row's session.
 
-    A session is a maximal run of rows of one ``key`` in which each comes at most ``gap_s`` seconds after the one
-    before. Rows are sorted per key and day; only one row per key and day is compared across days.
+    Rows last from ``at`` to ``until``, which may be the same column. A session is a maximal run of rows with equal ``keys``
+    in which each begins at most ``gap_s`` seconds after the end of the one before. The rows of a key are sorted in one
+    task: where a key can have very many, find the sessions of each of its days first, and then link those.
     """
-    placed = rows.withColumn("day", F.to_date(at)).repartition(key, "day")
-    before = Window.partitionBy(key).orderBy("day")
-    latest = placed.groupBy(key, "day").agg(F.max(at).alias("_latest")).select(key, "day", F.lag("_latest").over(before).alias("_before"))
-    inside = Window.partitionBy(key, "day").orderBy(at)
-    previous = F.coalesce(F.lag(at).over(inside), F.col("_before"))
-    apart = F.coalesce(F.timestamp_diff("MICROSECOND", previous, at) > gap_s * 10**6, F.lit(True))
-    begun = placed.join(latest, [key, "day"]).withColumn("_start", F.when(apart, F.col(at)))
-    begun = begun.withColumn("_start", F.max("_start").over(inside))
-    starts = begun.groupBy(key, "day").agg(F.max("_start").alias("_last_start"))
-    carried = starts.select(key, "day", F.max("_last_start").over(before.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"))
-    return begun.join(carried, [key, "day"]).withColumn("started_at", F.coalesce("_start", "_carried")).drop("_before", "_start", "_carried")
+    line = Window.partitionBy(*keys).orderBy(at)
+    apart = F.coalesce(F.timestamp_diff("MICROSECOND", F.lag(until).over(line), at) > gap_s * 10**6, F.lit(True))
+    return rows.withColumn("_start", F.when(apart, F.col(at))).withColumn("started_at", F.max("_start").over(line)).drop("_start")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import math
 import random
 
 import pytest
@@ -10,7 +12,7 @@ import pytest
 from depotlens.operators.matching import near_texts
 from depotlens.plans.customers import unknown_buyers
 from depotlens.plans.delays import late_delivery_causes, trips_under_way
-from depotlens.plans.logbook import vehicle_logbook
+from depotlens.plans.logbook import drives, vehicle_logbook
 from depotlens.sources import Tables
 from tests.conftest import make_table
 
@@ -70,6 +72,62 @@ def test_a_drive_over_midnight_is_one_drive(spark):
     assert (found["b", _minutes(0)]["gps_km"], found["b", _minutes(0)]["dispatch"]) == (None, "NO_TRIP")
 
 
+def _km(a: dict, b: dict) -> float:
+    (lat_1, lon_1), (lat_2, lon_2) = ((math.radians(p["latitude"]), math.radians(p["longitude"])) for p in (a, b))
+    chord = math.sin((lat_2 - lat_1) / 2) ** 2 + math.cos(lat_1) * math.cos(lat_2) * math.sin((lon_2 - lon_1) / 2) ** 2
+    return 2 * 6371 * math.asin(math.sqrt(chord))
+
+
+def _expected_logbook(pings: list[dict], trips: list[dict]) -> dict[tuple, tuple]:
+    """Drives of the devices and their dispatch, by sorting each device's reports; all trips are of device a."""
+    found, distinct = {}, [dict(p) for p in {tuple(p.items()) for p in pings} if p[0][1] and p[1][1]]
+    for device in {p["device_id"] for p in distinct}:
+        drives: list[list[dict]] = []
+        for p in sorted((p for p in distinct if p["device_id"] == device), key=lambda p: (p["captured_at"], p["latitude"] or 0)):
+            if not drives or p["captured_at"] - drives[-1][-1]["captured_at"] > dt.timedelta(seconds=300):
+                drives.append([])
+            drives[-1].append(p)
+        for drive in (d for d in drives if any(p["speed_kmh"] for p in d)):
+            start, end, fixes = drive[0]["captured_at"], drive[-1]["captured_at"], [p for p in drive if p["latitude"]]
+            own = [t for t in trips if device == "a"]
+            usable = [t for t in own if t["departed_at"] and t["returned_at"] and t["departed_at"] <= t["returned_at"]]
+            trip = any(t["departed_at"] <= end and t["returned_at"] >= start for t in usable)
+            unclear = any(t["created_at"].date() == start.date() for t in own if t not in usable)
+            km = sum(_km(*pair) for pair in itertools.pairwise(fixes)) if len(fixes) > 1 else None
+            found[device, start] = (end, km and pytest.approx(km), max(p["speed_kmh"] or 0 for p in drive), "TRIP" if trip else "UNCLEAR" if unclear else "NO_TRIP")
+    return found
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_logbook_equals_sorting_each_device(spark, seed):
+    # Made-up reports: copies, others that differ from one in the driver only, lacking devices, times and places, and a run over three days.
+    rnd, pings = random.Random(seed), []
+    for device, count in (("a", 500), ("b", 120), (None, 5)):
+        for _ in range(count):
+            at = rnd.choice([None, *[_minutes(rnd.randrange(0, 5 * 1440, 5) + rnd.choice([0, 0, 1 / 60]))] * 40])
+            place = rnd.choice([None, 1 + rnd.random()])
+            pings.append({"device_id": device, "captured_at": at, "received_at": at, "latitude": place, "longitude": 5.0, "speed_kmh": rnd.choice([None, 0.0, 0.0, 9.0]), "driver_name": "x"})
+    pings += [{**pings[0], "device_id": "b", "captured_at": _minutes(m), "received_at": _minutes(m), "latitude": 1 + m / 9000} for m in range(7200, 7200 + 2000, 5)]
+    pings += pings[::5] + [p | {"driver_name": None} for p in pings[::9]]
+    trips = []
+    for i in range(40):
+        created, gone, back = (_minutes(rnd.randrange(5 * 1440)) for _ in range(3))
+        trips.append({"trip_id": i, "store_id": 1, "vehicle_id": 1, "created_at": created, "departed_at": rnd.choice([gone, None]), "returned_at": rnd.choice([gone + dt.timedelta(minutes=30), back, None])})
+    vehicles = [{"vehicle_id": 1, "tracker": {"device_id": "a"}}, {"vehicle_id": 2, "tracker": {"device_id": None}}, {"vehicle_id": 3}]
+    tables = Tables.of(spark, **{n: make_table(spark, n, r) for n, r in {"tracker_pings": pings, "trips": trips, "vehicles": vehicles}.items()})
+    rows = [tuple(r) for r in vehicle_logbook(spark, tables).collect()]
+    expected = _expected_logbook(pings, trips)
+    assert len(rows) == len(expected) and {r[:2]: r[2:] for r in rows} == expected
+
+
+def test_logbook_shuffles_reports_once(spark, sf001):
+    pings = Tables(spark, sf001).tracker_pings
+    plan = drives(pings)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 2  # the reports, then one row per run and day
+    plan = vehicle_logbook(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "speed_kmh" in line for line in plan.splitlines()) == 1
+
+
 def test_trips_that_follow_each_other_are_not_under_way_together(spark):
     spans = [(-10, 20), (20, 40), (5, 5), (30, 25), (None, 60)]
     trips = [{"trip_id": i, "store_id": 1, "departed_at": a if a is None else _minutes(a), "returned_at": _minutes(b)} for i, (a, b) in enumerate(spans)]
