@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from depotlens.operators.ranges import with_session_start
 from depotlens.plans.audits import great_circle_km, has_fix
-from depotlens.plans.telematics import PING_ORDER
+from depotlens.plans.telematics import without_copies
 from depotlens.rules import DEFAULT_RULES, Rules
 from depotlens.sources import Tables, as_tables
 
@@ -23,10 +23,7 @@ def drives(pings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """
     device_day = ["device_id", "day"]
     timed = pings.dropna(subset=["device_id", "captured_at"]).withColumn("day", F.to_date("captured_at"))
-    # exact copies are neighbours in this order, so their removal needs no shuffle or sort of its own
-    report = F.struct(*PING_ORDER)
-    before = F.lag(report).over(Window.partitionBy(*device_day).orderBy(*PING_ORDER))
-    distinct = timed.withColumn("copy", before.eqNullSafe(report)).where("not copy")
+    distinct = without_copies(timed, *device_day)
     rows = with_session_start(distinct, device_day, "captured_at", "captured_at", rules.ping_link_gap_s).withColumn("fix", has_fix())
 
     line = Window.partitionBy(*device_day, "started_at", "fix").orderBy(*PLACE)

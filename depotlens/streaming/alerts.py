@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from depotlens.operators.partitions import repartition_by_size
 from depotlens.plans.audits import has_fix
+from depotlens.plans.telematics import without_copies
 from depotlens.streaming.pings import FEED_COLUMNS, _append_new, _is_dir, _paths, _read, feed_stream
 
 PLACE = "struct<captured_at: timestamp_ntz, received_at: timestamp_ntz, latitude: double, longitude: double>"
@@ -23,12 +25,12 @@ ALERT_COLUMNS = ["device_id", "unplugged_at", "replugged_at", "pings", "latitude
 def daily_turns(pings: DataFrame) -> DataFrame:
     """Per device and date: each stretch of unplugged or plugged moments, in the columns of :data:`TURNS`.
 
-    ``pings`` are distinct. ``place`` is the last known place of that date when the stretch began,
+    Copies in ``pings`` count once. ``place`` is the last known place of that date when the stretch began,
     ``last_place`` the date's last. A date without any plug state has one row without ``since``.
     """
     day = ["device_id", "capture_date"]
     place = F.when(has_fix(), F.struct("captured_at", "received_at", "latitude", "longitude"))
-    moments = pings.groupBy(*day, "captured_at").agg(
+    moments = without_copies(pings, *day).groupBy(*day, "captured_at").agg(
         F.max(~F.col("is_plugged")).alias("unplugged"), F.count_if(~F.col("is_plugged")).alias("pings"), F.max(place).alias("place")
     )
     so_far = Window.partitionBy(*day).orderBy("captured_at").rowsBetween(Window.unboundedPreceding, 0)
@@ -77,6 +79,15 @@ def current_alerts(spark: SparkSession, path: str, before: int | None = None) ->
     return latest.select("device_id", "unplugged_at", "_last.*").where("not withdrawn").select(*ALERT_COLUMNS)
 
 
+def alert_changes(known: DataFrame, now: DataFrame) -> DataFrame:
+    """Alerts of ``now`` that are new or differ from those ``known``, and the known ones that are ``withdrawn`` since."""
+    key = ALERT_COLUMNS[:2]
+    alert = F.struct(*ALERT_COLUMNS[2:])
+    both = known.select(*key, alert.alias("_known")).join(now.select(*key, alert.alias("_now")), key, "full")
+    changed = both.where(~F.col("_now").eqNullSafe(F.col("_known"))).withColumn("withdrawn", F.col("_now").isNull())
+    return changed.select(*key, F.coalesce("_now", "_known").alias("_alert"), "withdrawn").select(*key, "_alert.*", "withdrawn")
+
+
 def unplugged_alerts_stream(
     spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -91,19 +102,20 @@ def unplugged_alerts_stream(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where("captured_at is not null").withColumn("capture_date", F.to_date("captured_at")).persist()
-        dates = [r[0] for r in rows.select("capture_date").distinct().collect()]  # at most one per day of history
-        if dates:
-            _append_new(spark, rows, staged, "capture_date date")
-            touched = _read(spark, staged, "capture_date date").where(F.col("capture_date").isin(dates))
-            fresh = daily_turns(touched.select(*FEED_COLUMNS, "capture_date")).hint("rebalance", "capture_date")
+        counts = dict(rows.groupBy("capture_date").count().collect())  # at most one per day of history
+        if counts:
+            # the batch is at hand, so only earlier reports of its dates are read
+            held = _read(spark, staged, "capture_date date").where(F.col("capture_date").isin([*counts]))
+            touched = rows.select(*FEED_COLUMNS, "capture_date").unionByName(held)
+            placed = repartition_by_size(touched, sum(counts.values()) + held.count(), "device_id", "capture_date")
+            fresh = daily_turns(placed).hint("rebalance", "capture_date")
             fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("capture_date").parquet(turns_path)
+            _append_new(spark, rows, staged, "capture_date date")
 
             devices = rows.select("device_id").distinct()
             now = spells(spark.read.schema(TURNS).parquet(turns_path).join(devices, "device_id", "left_semi"))
             known = current_alerts(spark, log_path, batch_id).join(devices, "device_id", "left_semi")
-            gone = known.join(now, ["device_id", "unplugged_at"], "left_anti").withColumn("withdrawn", F.lit(True))
-            changes = now.exceptAll(known).withColumn("withdrawn", F.lit(False)).unionByName(gone)
-            changes.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
+            alert_changes(known, now).write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
         rows.unpersist()
 
     query = (

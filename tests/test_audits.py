@@ -8,6 +8,8 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from depotlens.operators.ranges import span_join, with_previous
 from depotlens.operators.stats import running_total_before
@@ -15,6 +17,7 @@ from depotlens.plans.warehouse import warehouse_load
 from depotlens.sources import Tables
 from depotlens.sources.tables import SCHEMAS
 from depotlens.streaming import unplugged_alerts_stream
+from depotlens.streaming.alerts import ALERT, alert_changes, daily_turns
 from depotlens.streaming.pings import FEED_COLUMNS
 from tests.conftest import make_table
 
@@ -66,12 +69,13 @@ def _feed() -> list[dict]:
             at = _time(rnd).replace(minute=0)
             rows.append({"device_id": device, "plate": "P", "captured_at": at, "received_at": at + dt.timedelta(seconds=rnd.randrange(3)),
                          "latitude": lat, "longitude": lon, "is_plugged": rnd.choice([True, False, None])})
-    return rows + rows[::7]
+    lacking = [rows[0] | {"device_id": None, "is_plugged": False}, rows[1] | {"captured_at": None, "is_plugged": False}]
+    return rows + rows[::7] + lacking
 
 
 def _expected_alerts(rows: list[dict]) -> set[tuple]:
     found, pings = set(), {tuple(r.get(c) for c in FEED_COLUMNS) for r in rows}
-    pings = [dict(zip(FEED_COLUMNS, p, strict=True)) for p in pings]
+    pings = [p for p in (dict(zip(FEED_COLUMNS, p, strict=True)) for p in pings) if p["device_id"] and p["captured_at"]]
     for device in {p["device_id"] for p in pings}:
         own = [p for p in pings if p["device_id"] == device]
         spell = None
@@ -106,6 +110,24 @@ def test_alerts_do_not_depend_on_arrival_order_or_restarts(spark, tmp_path, seed
             assert set(found) == _expected_alerts(rows if part == 3 else rows[: 2 * cut])
 
 
+def test_turns_of_a_day_take_one_shuffle_and_ignore_copies(spark):
+    pings = make_table(spark, "tracker_pings", _feed()).withColumn("capture_date", F.to_date("captured_at"))
+    turns = daily_turns(pings)
+    assert turns._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(repr, turns.collect())) == sorted(map(repr, daily_turns(pings.distinct()).collect()))
+
+
+def test_changed_alerts_come_from_one_comparison(spark):
+    def alerts(*rows: tuple) -> DataFrame:
+        return spark.createDataFrame([("a", DAY + dt.timedelta(days=day), back, n, None, None) for day, back, n in rows], ALERT)
+
+    known, now = alerts((1, None, 5), (2, DAY, 5), (3, None, 5)), alerts((1, None, 5), (2, DAY, 6), (4, None, 1))
+    changes = alert_changes(known, now)
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD") == 2
+    assert {(r["unplugged_at"].day, r["pings"], r["withdrawn"]) for r in changes.collect()} == {(1, 6, False), (2, 5, True), (3, 1, False)}
+    assert changes.columns == [*now.columns, "withdrawn"]
+
+
 def test_warehouse_load_counts_every_row_and_replaces_earlier_output(spark, tmp_path):
     order, line = {"order_id": 1, "store_id": 1}, {"order_id": 1, "store_id": 1, "product_id": 5}
     frames = {name: [] for name in SCHEMAS} | {
