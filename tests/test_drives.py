@@ -8,11 +8,13 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from depotlens.operators.matching import near_texts
 from depotlens.plans.customers import unknown_buyers
 from depotlens.plans.delays import late_delivery_causes, trips_under_way
 from depotlens.plans.logbook import drives, vehicle_logbook
+from depotlens.plans.telematics import without_copies
 from depotlens.sources import Tables
 from tests.conftest import make_table
 
@@ -128,6 +130,22 @@ def test_logbook_shuffles_reports_once(spark, sf001):
     assert sum("FileScan" in line and "speed_kmh" in line for line in plan.splitlines()) == 1
 
 
+def test_reports_are_shuffled_without_a_second_copy_of_their_columns(spark, sf001):
+    plan = drives(Tables(spark, sf001).tracker_pings)._jdf.queryExecution().executedPlan().toString()
+    assert "struct(" not in plan.rpartition("Exchange")[2]  # what is made of the reports before they are shuffled
+
+
+def test_only_exact_copies_are_left_out(spark):
+    # Made-up reports: one for each column that differs from the first, rows without any value, and a place just below zero.
+    report = {"device_id": "a", "captured_at": NIGHT, "latitude": 0.0, "speed_kmh": float("nan"), "is_plugged": True, "plate": "x"}
+    others = [report | {c: v} for c, v in (("received_at", NIGHT), ("longitude", 1.0), ("ignition_on", False), ("driver_name", "y"), ("plate", None), ("is_plugged", None))]
+    empty = [{"device_id": "a"}, {"device_id": None}]
+    rows = make_table(spark, "tracker_pings", [report, *others, *empty] * 2 + [report | {"latitude": -0.0}])
+    found = without_copies(rows.withColumn("day", F.to_date("captured_at")), "device_id", "day").drop("day")
+    assert found.columns == rows.columns
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, make_table(spark, "tracker_pings", [report, *others, *empty]).collect()))
+
+
 def test_trips_that_follow_each_other_are_not_under_way_together(spark):
     spans = [(-10, 20), (20, 40), (5, 5), (30, 25), (None, 60)]
     trips = [{"trip_id": i, "store_id": 1, "departed_at": a if a is None else _minutes(a), "returned_at": _minutes(b)} for i, (a, b) in enumerate(spans)]
