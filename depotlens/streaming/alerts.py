@@ -107,10 +107,11 @@ def unplugged_alerts_stream(
             # the batch is at hand, so only earlier reports of its dates are read
             held = _read(spark, staged, "capture_date date").where(F.col("capture_date").isin([*counts]))
             touched = rows.select(*FEED_COLUMNS, "capture_date").unionByName(held)
-            placed = repartition_by_size(touched, sum(counts.values()) + held.count(), "device_id", "capture_date")
+            count = sum(counts.values()) + held.count()
+            placed = repartition_by_size(touched, count, "device_id", "capture_date")
             fresh = daily_turns(placed).hint("rebalance", "capture_date")
             fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("capture_date").parquet(turns_path)
-            _append_new(spark, rows, staged, "capture_date date")
+            _append_new(spark, rows, staged, "capture_date date", held, count)
 
             devices = rows.select("device_id").distinct()
             now = spells(spark.read.schema(TURNS).parquet(turns_path).join(devices, "device_id", "left_semi"))

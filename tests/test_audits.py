@@ -18,7 +18,7 @@ from depotlens.sources import Tables
 from depotlens.sources.tables import SCHEMAS
 from depotlens.streaming import unplugged_alerts_stream
 from depotlens.streaming.alerts import ALERT, alert_changes, daily_turns
-from depotlens.streaming.pings import FEED_COLUMNS
+from depotlens.streaming.pings import FEED_COLUMNS, _append_new
 from tests.conftest import make_table
 
 DAY = dt.datetime(2024, 2, 28)
@@ -117,6 +117,15 @@ def test_turns_of_a_day_take_one_shuffle_and_ignore_copies(spark):
     assert sorted(map(repr, turns.collect())) == sorted(map(repr, daily_turns(pings.distinct()).collect()))
 
 
+def test_reports_that_are_at_hand_are_not_looked_up_again(spark, tmp_path):
+    # Made-up reports: one comes twice, one is held already, and one has no device.
+    reports = [{"device_id": device, "captured_at": DAY, "plate": plate} for device, plate in (("a", "x"), ("a", "x"), ("a", "y"), (None, "x"))]
+    batch = make_table(spark, "tracker_pings", reports).withColumn("capture_date", F.to_date("captured_at"))
+    _append_new(spark, batch, str(tmp_path / "pings"), "capture_date date", batch.where("plate = 'y'"), 5)
+    found = spark.read.parquet(str(tmp_path / "pings"))
+    assert sorted((str(r["device_id"]), r["plate"]) for r in found.collect()) == [("None", "x"), ("a", "x")]
+
+
 def test_changed_alerts_come_from_one_comparison(spark):
     def alerts(*rows: tuple) -> DataFrame:
         return spark.createDataFrame([("a", DAY + dt.timedelta(days=day), back, n, None, None) for day, back, n in rows], ALERT)
